@@ -18,7 +18,8 @@ _LINE_BREAK = r"\r\n|\r|\n"
 
 
 def _split_lines(reader: DataFrameReader, pattern: str) -> DataFrame:
-    files = reader.option("wholetext", True).text(pattern)
+    # text() has its own wholetext default, so it is passed here, not as an option.
+    files = reader.text(pattern, wholetext=True)
     files = files.withColumn("source_file", F.col("_metadata.file_name"))
     # A final line break ends the last line; it does not start an empty one.
     body = F.regexp_replace(F.col("value"), r"(\r\n|\r|\n)$", "")
