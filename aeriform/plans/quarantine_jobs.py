@@ -20,7 +20,9 @@ from aeriform.sources.tables import read_table, write_table
 def quarantine_landing(spark: SparkSession, landing_root: str, output_root: str) -> DataFrame:
     """Write bronze readings and the broken landing lines; return the quarantine table."""
     out = output_root.rstrip("/")
-    write_table(read_landing_zone(spark, landing_root), f"{out}/bronze/readings", partition_by=("received",))
+    write_table(
+        read_landing_zone(spark, landing_root), f"{out}/bronze/readings", partition_by=("received",), rebalance=False
+    )
     write_table(broken_json_lines(read_landing_lines(spark, landing_root)), f"{out}/quarantine/landing")
     return read_table(spark, f"{out}/quarantine/landing").select("received", "source_file", "line_no", "line")
 

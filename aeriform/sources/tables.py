@@ -13,17 +13,22 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
+    *,
+    rebalance: bool = True,
 ) -> None:
     """Store ``df`` as Parquet at ``path``, replacing earlier output.
 
     Every task writes its own files in parallel and the job commits them
     together, so readers see either the old table or the new one.  With
     ``partition_by`` the table is laid out as ``col=value/`` folders that
-    later reads prune; rows are first rebalanced on those columns so each
-    folder gets a few well-sized files, with large values split across
-    tasks rather than funnelled into one.
+    later reads prune.  Rows are then first rebalanced on those columns
+    (adaptive execution splits a large value over several tasks and merges
+    small ones), so each folder gets a few well-sized files.  Pass
+    ``rebalance=False`` when rows already arrive clustered by the partition
+    columns, as readings scanned from day folders do: each task then writes
+    one or two folders and no shuffle is needed.
     """
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
