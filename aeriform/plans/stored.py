@@ -10,11 +10,11 @@ and return what they stored, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aeriform.operators import audit, quarantine
-from aeriform.operators.aggregate import averages_from_totals, format_measures
+from aeriform.operators.aggregate import average_by, averages_from_totals, format_measures
 from aeriform.operators.clean import align_key, clean_readings as clean, dedupe, drop_delivery_columns
 from aeriform.operators.clean import drop_incomplete as complete_rows
 from aeriform.operators.clean import with_month
@@ -143,11 +143,20 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """Store silver and gold in area=/month= folders; return gold read back with its schema."""
-    readings, devices = readings_table(spark, folder), devices_table(spark, folder)
-    _, gold_path = write_partitioned_layers(
-        silver_rows(readings, devices), gold_frame(readings, devices), run_dir(spark, "partitioned")
-    )
+    """Store silver and gold in area=/month= folders; return gold read back with its schema.
+
+    Gold is aggregated from silver as computed, not from the partitioned
+    copy, where an empty area already reads back as null.  Silver is kept
+    (memory, then local disk) between the two writes so the readings are
+    deduplicated and joined once; a lost block is recomputed from lineage.
+    """
+    silver = silver_rows(readings_table(spark, folder), devices_table(spark, folder))
+    silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        gold = format_measures(average_by(silver, ("area", "month")), [f"avg_{m}" for m in MEASURES])
+        _, gold_path = write_partitioned_layers(silver, gold, run_dir(spark, "partitioned"))
+    finally:
+        silver.unpersist()
     return read_table(spark, gold_path, GOLD)
 
 
