@@ -9,7 +9,7 @@ becomes one row per task after the map-side partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeriform.functions.calendar import utc_date
@@ -129,6 +129,49 @@ def incomplete_readings_report(readings: DataFrame) -> DataFrame:
     return readings.groupBy("received").agg(F.count(F.lit(1)).alias("rows"), *nulls.values(), complete)
 
 
+def area_label_variants(devices: DataFrame) -> DataFrame:
+    """Area texts that name the same area once case and outer spaces are ignored.
+
+    Gold groups areas by exact text, so ``residential`` and `` Residential``
+    become groups of their own.  One row per variant of a label that has two
+    or more: ``label`` (trimmed, lower case), the ``area`` text as stored, and
+    how many catalogue rows use it.
+    """
+    per_area = (
+        devices.where(F.col("area").isNotNull())
+        .groupBy("area")
+        .agg(F.count(F.lit(1)).alias("listings"))
+        .withColumn("label", F.lower(F.trim(F.col("area"))))
+    )
+    # One row per distinct area text: the window sees the label's few variants.
+    variants = F.count(F.lit(1)).over(Window.partitionBy("label"))
+    return per_area.withColumn("variants", variants).where(F.col("variants") >= 2).select(
+        "label", "area", "listings"
+    )
+
+
+def device_silence_gaps(readings: DataFrame, min_silent_days: int = 7) -> DataFrame:
+    """Stretches of ``min_silent_days`` or more UTC days without a reading from a device.
+
+    Readings are first reduced to the distinct days each device reported on,
+    so a device sending a large share of all readings still has at most one
+    row per day when the window orders its days.  One row per gap:
+    ``last_day`` before the silence, ``next_day`` after it, and
+    ``silent_days`` strictly between them.
+    """
+    days = (
+        readings.where(F.col("device").isNotNull() & F.col("timestamp").isNotNull())
+        .select("device", utc_date(F.col("timestamp")).alias("day"))
+        .distinct()
+    )
+    following = F.lead("day").over(Window.partitionBy("device").orderBy("day"))
+    gaps = days.select("device", F.col("day").alias("last_day"), following.alias("next_day"))
+    silent = (F.datediff(F.col("next_day"), F.col("last_day")) - 1).cast("int")
+    return gaps.where(F.col("next_day").isNotNull()).withColumn("silent_days", silent).where(
+        F.col("silent_days") >= min_silent_days
+    )
+
+
 def layer_row_counts(devices: DataFrame, readings: DataFrame) -> DataFrame:
     """Rows per layer of one run: bronze inputs, cleaned readings, silver and gold.
 
@@ -160,7 +203,9 @@ def layer_row_counts(devices: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "area_label_variants",
     "conflicting_readings",
+    "device_silence_gaps",
     "duplicate_device_codes",
     "idle_devices",
     "incomplete_readings_report",

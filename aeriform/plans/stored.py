@@ -206,6 +206,16 @@ def incomplete_readings_report(spark: SparkSession, folder: str) -> DataFrame:
     return audit.incomplete_readings_report(readings_table(spark, folder))
 
 
+def area_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue area texts that differ only in case or outer spaces."""
+    return audit.area_label_variants(devices_table(spark, folder))
+
+
+def device_silence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device, stretches of a week or more without any reading."""
+    return audit.device_silence_gaps(readings_table(spark, folder))
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.layer_row_counts(devices_table(spark, folder), readings_table(spark, folder))
 

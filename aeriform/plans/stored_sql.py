@@ -175,6 +175,21 @@ UNION ALL SELECT 'silver', count(*) FROM ({SILVER})
 UNION ALL SELECT 'gold', count(*) FROM ({GOLD})
 """
 
+AREA_LABEL_VARIANTS = """
+WITH a AS (SELECT area, count(*) AS listings, lower(trim(area)) AS label FROM devices
+           WHERE area IS NOT NULL GROUP BY area)
+SELECT label, area, listings FROM a
+WHERE label IN (SELECT label FROM a GROUP BY label HAVING count(*) >= 2)
+"""
+
+DEVICE_SILENCE_GAPS = """
+WITH d AS (SELECT DISTINCT device, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day FROM readings
+           WHERE device IS NOT NULL AND "timestamp" IS NOT NULL),
+g AS (SELECT device, day AS last_day, lead(day) OVER (PARTITION BY device ORDER BY day) AS next_day FROM d)
+SELECT device, last_day, next_day, CAST(next_day - last_day - 1 AS INTEGER) AS silent_days
+FROM g WHERE next_day IS NOT NULL AND next_day - last_day - 1 >= 7
+"""
+
 # Records of landing lines: a line's object, or each object of its top-level
 # array; (source_file, line_no, idx) names one record.
 _RECORDS = """
@@ -248,5 +263,7 @@ BY_QUERY = {
     "incomplete_readings_report": INCOMPLETE_READINGS_REPORT,
     "layer_row_counts": LAYER_ROW_COUNTS,
     "invalid_timestamp_lines": INVALID_TIMESTAMP_LINES,
+    "area_label_variants": AREA_LABEL_VARIANTS,
+    "device_silence_gaps": DEVICE_SILENCE_GAPS,
     "unknown_field_report": UNKNOWN_FIELD_REPORT,
 }

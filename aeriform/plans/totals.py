@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from aeriform.functions.calendar import utc_date
 from aeriform.operators.clean import dedupe, drop_delivery_columns
 from aeriform.operators.silver import totals_by
-from aeriform.schemas import MEASURES, READING_KEY, TOTALS_MEASURES
+from aeriform.schemas import READING_KEY, TOTALS_MEASURES
 from aeriform.sources.tables import write_table
 from aeriform.storage import list_names, path_exists
 
@@ -116,4 +116,4 @@ def _merge(previous: DataFrame, delta: DataFrame) -> DataFrame:
     return both.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in _VALUE_COLUMNS]).select(*TOTALS.fieldNames())
 
 
-__all__ = ["KEYS", "MEASURES", "TOTALS", "read_totals", "upsert_batch"]
+__all__ = ["KEYS", "TOTALS", "read_totals", "upsert_batch"]

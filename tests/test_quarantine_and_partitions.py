@@ -1,6 +1,5 @@
 """Line-level reports over delivered text, and the partitioned layout."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F

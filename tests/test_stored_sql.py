@@ -43,6 +43,8 @@ JOBS = {
     "layer_row_counts": stored.layer_row_counts,
     "invalid_timestamp_lines": stored.invalid_timestamp_lines,
     "unknown_field_report": stored.unknown_field_report,
+    "area_label_variants": stored.area_label_variants,
+    "device_silence_gaps": stored.device_silence_gaps,
 }
 
 
