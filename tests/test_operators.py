@@ -155,3 +155,25 @@ def test_hot_codes_are_found_and_salted(spark):
 
     readings, _ = _join_inputs(spark)
     assert hot_keys(readings, "code", JoinLimits(hot_share=0.5, sample_fraction=1.0)) == ["HQ"]
+
+
+def test_area_label_variants(spark):
+    from aeriform.operators.audit import area_label_variants
+
+    devices = spark.createDataFrame(
+        [("a", "t", "Residential", "c"), ("b", "t", "residential", "c"), ("c", "t", " Residential ", "c"),
+         ("d", "t", "Residential", "c"), ("e", "t", "Commercial", "c"), ("f", "t", None, "c"), ("g", "t", "", "c")],
+        "code string, type string, area string, customer string",
+    )
+    got = sorted(tuple(r) for r in area_label_variants(devices).collect())
+    assert got == [("residential", " Residential ", 1), ("residential", "Residential", 2), ("residential", "residential", 1)]
+
+
+def test_device_silence_gaps(spark):
+    from aeriform.operators.audit import device_silence_gaps
+
+    day = dt.datetime(2022, 1, 1, 12, tzinfo=UTC)
+    rows = [("a", day + dt.timedelta(days=d), 1.0, 1.0, 1.0) for d in (0, 0, 1, 9, 20)]
+    rows += [("b", day, 1.0, 1.0, 1.0), ("b", None, 1.0, 1.0, 1.0), (None, day + dt.timedelta(days=30), 1.0, 1.0, 1.0)]
+    got = sorted(tuple(r) for r in device_silence_gaps(_readings(spark, rows)).collect())
+    assert got == [("a", dt.date(2022, 1, 2), dt.date(2022, 1, 10), 7), ("a", dt.date(2022, 1, 10), dt.date(2022, 1, 21), 10)]
