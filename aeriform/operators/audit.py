@@ -175,31 +175,41 @@ def device_silence_gaps(readings: DataFrame, min_silent_days: int = 7) -> DataFr
 def layer_row_counts(devices: DataFrame, readings: DataFrame) -> DataFrame:
     """Rows per layer of one run: bronze inputs, cleaned readings, silver and gold.
 
-    Silver and gold are counted without building them: cleaned readings are
-    counted per (code, month), catalogue rows per (code, area), and silver
-    is the sum of their products over matching codes.
+    Silver and gold are counted without building them.  Cleaned readings
+    are counted per (device, month) and catalogue rows per (code, area); a
+    left join of the two gives, in one aggregate, the cleaned count (each
+    device and month once), silver (readings times matching catalogue rows)
+    and gold (distinct matched area and month pairs).  The readings are
+    deduplicated once.
     """
     cleaned = dedupe(drop_delivery_columns(readings).select(*READING_KEY))
-    per_code_month = with_month(cleaned).groupBy("device", "month").agg(F.count(F.lit(1)).alias("n"))
+    per_device_month = with_month(cleaned).groupBy("device", "month").agg(F.count(F.lit(1)).alias("n"))
     per_code_area = (
-        devices.where(F.col("code").isNotNull()).groupBy("code", "area").agg(F.count(F.lit(1)).alias("copies"))
+        devices.where(F.col("code").isNotNull())
+        .groupBy("code", "area")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        # Marks one area row per code, so a device and month is counted once.
+        .withColumn("first", F.row_number().over(Window.partitionBy("code").orderBy("area")) == 1)
     )
-    pairs = per_code_month.join(per_code_area, F.col("device") == F.col("code"))
-    silver_gold = pairs.agg(
+    pairs = per_device_month.join(per_code_area, F.col("device") == F.col("code"), "left")
+    matched = F.col("code").isNotNull()
+    layers = pairs.agg(
+        F.coalesce(F.sum(F.when(~matched | F.col("first"), F.col("n"))), F.lit(0)).alias("cleaned"),
         F.coalesce(F.sum(F.col("n") * F.col("copies")), F.lit(0)).alias("silver"),
-        F.count_distinct(F.struct("area", "month")).alias("gold"),
+        F.count_distinct(F.when(matched, F.struct("area", "month"))).alias("gold"),
     )
 
-    def one(name: str, df: DataFrame, value) -> DataFrame:
-        return df.agg(value.cast("long").alias("rows")).select(F.lit(name).alias("layer"), "rows")
-
-    return (
-        one("bronze_devices", devices, F.count(F.lit(1)))
-        .unionByName(one("bronze_readings", readings, F.count(F.lit(1))))
-        .unionByName(one("cleaned", cleaned, F.count(F.lit(1))))
-        .unionByName(silver_gold.select(F.lit("silver").alias("layer"), F.col("silver").cast("long").alias("rows")))
-        .unionByName(silver_gold.select(F.lit("gold").alias("layer"), F.col("gold").cast("long").alias("rows")))
-    )
+    def one(name: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("layer"), "rows")
+
+    stacked = layers.select(
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(n).alias("layer"), F.col(n).cast("long").alias("rows")) for n in ("cleaned", "silver", "gold")]
+            )
+        ).alias("x")
+    ).select("x.layer", "x.rows")
+    return one("bronze_devices", devices).unionByName(one("bronze_readings", readings)).unionByName(stacked)
 
 
 __all__ = [
