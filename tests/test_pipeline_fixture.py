@@ -88,3 +88,13 @@ def test_catalogue_binds_by_position_and_keeps_spaces(spark, scratch):
             ("y1", "t", "Commercial ", None),
         ],
     )
+
+
+def test_large_catalogue_path_gives_the_same_gold(spark, scratch):
+    """The shuffle join with salted hot devices, forced by a zero broadcast bound."""
+    from aeriform.operators.join import JoinLimits
+
+    devices, landing = make_fixture(scratch)
+    limits = JoinLimits(broadcast_rows=0, hot_share=0.3, sample_fraction=1.0, salt_buckets=5)
+    gold = run_pipeline(spark, devices, landing, os.path.join(scratch, "out"), limits=limits)
+    assert_same_rows(gold.collect(), EXPECTED_GOLD)
