@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from aeriform.functions.calendar import utc_year
 from aeriform.operators.aggregate import averages_from_totals, measure_totals, sum_totals
-from aeriform.operators.clean import clean_readings
+from aeriform.operators.clean import align_key, clean_readings, with_month
 from aeriform.operators.join import DEFAULT_LIMITS, JoinLimits, attach_devices
-from aeriform.schemas import MEASURES
+from aeriform.schemas import DELIVERY_COLUMNS, MEASURES
 
 SILVER_COLUMNS = ("area",) + MEASURES + ("month",)
 
@@ -43,6 +43,7 @@ def totals_by(
     *,
     with_year: bool = False,
     limits: JoinLimits = DEFAULT_LIMITS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Mergeable totals of silver rows per ``group`` of catalogue columns and month.
 
@@ -52,9 +53,11 @@ def totals_by(
     all readings is no larger there than any other.  Joining totals gives
     the same sums as joining rows, because every reading of a code is paired
     with the same catalogue rows.  With ``devices=None`` the group is the
-    reading's own ``code`` and ``group`` must be ``("code",)``.
+    reading's own ``code`` and ``group`` must be ``("code",)``.  Pass
+    ``distinct=True`` for readings that are already one row per reading, to
+    skip the deduplication shuffle.
     """
-    clean = clean_readings(readings)
+    clean = align_key(with_month(readings.drop(*DELIVERY_COLUMNS))) if distinct else clean_readings(readings)
     time_keys = ["month"]
     if with_year:
         clean = clean.withColumn("year", utc_year(F.col("timestamp")))

@@ -88,8 +88,9 @@ def upsert_batch(
     )
     fresh = candidates
     if earlier:
-        # At most one value per calendar month, so this list stays small.
-        months = [r[0] for r in candidates.select("ts_month").distinct().collect()]
+        # Read from the batch's timestamp column alone (no deduplication);
+        # at most one value per calendar month, so the list stays small.
+        months = [r[0] for r in batch.select(_ts_month(F.col("timestamp")).alias("m")).distinct().collect()]
         seen = (
             spark.read.parquet(f"{store}/seen")
             .where(F.col("batch").isin(earlier) & F.col("ts_month").isin(months))
@@ -103,7 +104,7 @@ def upsert_batch(
     write_table(fresh, f"{store}/seen/batch={batch_id}", partition_by=("ts_month",))
 
     added = spark.read.parquet(f"{store}/seen/batch={batch_id}").select(*READING_KEY)
-    delta = totals_by(added, devices, ("area",)).withColumnRenamed("rows", "silver_rows")
+    delta = totals_by(added, devices, ("area",), distinct=True).withColumnRenamed("rows", "silver_rows")
     previous = read_totals(spark, store)
     merged = _merge(previous, delta.select(*TOTALS.fieldNames()))
     write_table(merged, f"{store}/totals/batch={batch_id}")
