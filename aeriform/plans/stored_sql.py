@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in :mod:`aeriform.plans.stored`.
+"""Plain SQL statements (DuckDB dialect) of the jobs in :mod:`aeriform.plans.stored`.
 
 Each constant states in plain SQL what one job returns, over views named
 ``readings``, ``devices`` and ``landing_lines``.  The tests run them on
@@ -233,7 +233,7 @@ WHERE field NOT IN ('device', 'timestamp', 'CO2_level', 'humidity', 'temperature
 GROUP BY field
 """
 
-#: Reference SQL of the stored-table jobs, by query name.
+#: SQL statement of each stored-table job, by query name.
 BY_QUERY = {
     "derive_month": READINGS_WITH_MONTH,
     "align_join_key": READINGS_KEYED_BY_CODE,

@@ -55,7 +55,7 @@ def test_ingest_stopped_midway_resumes_without_gaps_or_repeats(spark, scratch):
     assert_same_rows(got.collect(), read_landing_zone(spark, landing).collect())
 
 
-def test_refresh_layers_after_each_round_matches_batch_gold(spark, scratch):
+def test_refresh_layers_after_each_delivery_matches_batch_gold(spark, scratch):
     devices = _devices(scratch)
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     gold = None

@@ -1,8 +1,8 @@
-"""Stored-table jobs against their reference SQL, on whole tables.
+"""Stored-table jobs against their plain SQL statements, on whole tables.
 
 Runs every job of :mod:`aeriform.plans.stored` on the sf0.01 tables and on
 the small copy with nulls, repeated rows and repeated keys, and compares the
-rows with DuckDB running the job's reference SQL.
+rows with DuckDB running the job's SQL statement.
 """
 
 import os
@@ -50,7 +50,7 @@ JOBS = {
 
 @pytest.mark.parametrize("variant", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, name, variant):
+def test_job_matches_its_sql(spark, data_root, name, variant):
     folder = os.path.join(data_root, variant)
     if not os.path.isdir(folder):
         folder = os.path.join(os.path.dirname(data_root.rstrip("/")), variant)
