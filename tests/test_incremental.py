@@ -84,6 +84,17 @@ def test_streaming_gold_clean_and_unknown_match_batch(spark, scratch):
     assert sorted((r.device or "") for r in unknown.collect()) == ["", "d9"]
 
 
+def test_streaming_jobs_in_one_file_batches_match_batch(spark, scratch):
+    """A backlog read one file per micro-batch: state carries across batches."""
+    devices = read_devices(spark, _devices(scratch))
+    _, landing = make_fixture(scratch)
+    out = os.path.join(scratch, "out")
+    streams.stream_gold_averages(spark, landing, devices, f"{out}/gold", f"{out}/ck/gold", max_files_per_trigger=1)
+    streams.stream_clean_readings(spark, landing, f"{out}/clean", f"{out}/ck/clean", max_files_per_trigger=1)
+    assert_same_rows(streams.read_gold(spark, f"{out}/gold").collect(), EXPECTED_GOLD)
+    assert spark.read.parquet(f"{out}/clean").count() == 10
+
+
 def test_totals_upsert_counts_resends_once_and_is_idempotent(spark, scratch):
     devices = read_devices(spark, _devices(scratch))
     _, landing = make_fixture(os.path.join(scratch, "files"))

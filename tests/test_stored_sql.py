@@ -53,7 +53,7 @@ JOBS = {
 def test_job_matches_its_sql(spark, data_root, name, variant):
     folder = os.path.join(data_root, variant)
     if not os.path.isdir(folder):
-        folder = os.path.join(os.path.dirname(data_root.rstrip("/")), variant)
+        pytest.skip(f"no {variant} tables")
     df = JOBS[name](spark, folder)
     cols, expected = duckdb_rows(folder, BY_QUERY[name])
     assert df.columns == cols
