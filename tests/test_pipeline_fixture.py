@@ -98,3 +98,14 @@ def test_large_catalogue_path_gives_the_same_gold(spark, scratch):
     limits = JoinLimits(broadcast_rows=0, hot_share=0.3, sample_fraction=1.0, salt_buckets=5)
     gold = run_pipeline(spark, devices, landing, os.path.join(scratch, "out"), limits=limits)
     assert_same_rows(gold.collect(), EXPECTED_GOLD)
+
+
+def test_command_line_run(spark, scratch):
+    from aeriform.__main__ import main
+
+    devices, landing = make_fixture(scratch)
+    out = os.path.join(scratch, "cli")
+    main(["run", "--devices", devices, "--landing", landing, "--output", out])
+    from aeriform.schemas import GOLD
+
+    assert_same_rows(read_table(spark, os.path.join(out, "gold"), GOLD).collect(), EXPECTED_GOLD)
