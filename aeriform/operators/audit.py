@@ -63,14 +63,14 @@ def duplicate_device_codes(devices: DataFrame) -> DataFrame:
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """Device and time pairs carrying two or more distinct readings.
 
-    Both dedupe and count need rows clustered by device and time, so the
-    rows are shuffled once on those two columns and both aggregates run in
-    the same stage.
+    The dedupe's map-side partial aggregate collapses retransmitted copies
+    before any shuffle, so even a reading repeated a vast number of times
+    moves as one row per task; the count per device and time then shuffles
+    only distinct readings.
     """
     keyed = readings.where(F.col("device").isNotNull() & F.col("timestamp").isNotNull()).select(*READING_KEY)
-    clustered = keyed.repartition("device", "timestamp")
     return (
-        dedupe(clustered)
+        dedupe(keyed)
         .groupBy("device", "timestamp")
         .agg(F.count(F.lit(1)).alias("variants"))
         .where(F.col("variants") >= 2)
@@ -94,10 +94,11 @@ def retransmission_summary(readings: DataFrame) -> DataFrame:
 def resent_readings(readings: DataFrame) -> DataFrame:
     """Readings delivered on two or more distinct received dates, with the first and last.
 
-    Rows are shuffled once on the reading; the per-day dedupe and the count
-    of days then run in the same stage.
+    Copies of a reading within a day are collapsed by the map-side partial
+    aggregate before the first shuffle; the second shuffle moves one row
+    per reading and day.
     """
-    per_day = readings.select(*READING_KEY, "received").repartition(*READING_KEY).dropDuplicates()
+    per_day = readings.select(*READING_KEY, "received").dropDuplicates()
     return (
         per_day.groupBy(*READING_KEY)
         .agg(
