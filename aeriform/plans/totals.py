@@ -15,6 +15,7 @@ A batch is committed once its totals snapshot exists.  Applying a
 committed batch again does nothing; a batch that failed half-way rewrites
 its own ``seen`` folder and snapshot, so a retry gives the same result.
 Older snapshots are kept, which also makes every earlier state readable.
+The totals table has one row per area and month, so a snapshot stays small.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aeriform.functions.calendar import utc_date
-from aeriform.operators.clean import dedupe, drop_delivery_columns
 from aeriform.operators.silver import totals_by
-from aeriform.schemas import READING_KEY, TOTALS_MEASURES
+from aeriform.plans.seen import first_seen
+from aeriform.schemas import TOTALS_MEASURES
 from aeriform.sources.tables import write_table
 from aeriform.storage import list_names, path_exists
 
@@ -42,25 +42,33 @@ TOTALS = T.StructType(
 _VALUE_COLUMNS = [f.name for f in TOTALS.fields if f.name not in KEYS]
 
 
-def _batches(spark: SparkSession, store: str, kind: str) -> list[str]:
-    names = [n for n in list_names(spark, f"{store}/{kind}") if n.startswith("batch=")]
+def _snapshots(spark: SparkSession, store: str) -> list[str]:
+    names = [n for n in list_names(spark, f"{store}/totals") if n.startswith("batch=")]
     return sorted(n.split("=", 1)[1] for n in names)
 
 
-def _committed(spark: SparkSession, store: str) -> list[str]:
-    return [b for b in _batches(spark, store, "totals") if path_exists(spark, f"{store}/totals/batch={b}/_SUCCESS")]
+def _committed(spark: SparkSession, store: str, batch_id: str) -> bool:
+    return path_exists(spark, f"{store}/totals/batch={batch_id}/_SUCCESS")
 
 
-def read_totals(spark: SparkSession, store: str) -> DataFrame:
-    """The totals table after the last committed batch (empty before the first)."""
-    done = _committed(spark, store)
-    if not done:
+def _latest(spark: SparkSession, store: str, before: str | None = None) -> str | None:
+    """The newest committed snapshot (older than ``before`` when given)."""
+    for b in reversed(_snapshots(spark, store)):
+        if (before is None or b < before) and _committed(spark, store, b):
+            return b
+    return None
+
+
+def _snapshot(spark: SparkSession, store: str, batch_id: str | None) -> DataFrame:
+    if batch_id is None:
         return spark.createDataFrame([], TOTALS)
-    return spark.read.schema(TOTALS).parquet(f"{store}/totals/batch={done[-1]}").select(*TOTALS.fieldNames())
+    return spark.read.schema(TOTALS).parquet(f"{store}/totals/batch={batch_id}").select(*TOTALS.fieldNames())
 
 
-def _ts_month(ts) -> F.Column:
-    return F.coalesce(F.date_format(utc_date(ts), "yyyy-MM"), F.lit("none"))
+def read_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The totals table after the last committed batch (empty before the first)."""
+    store = store.rstrip("/")
+    return _snapshot(spark, store, _latest(spark, store))
 
 
 def upsert_batch(
@@ -75,37 +83,14 @@ def upsert_batch(
     Batch ids must sort in the order batches are applied (such as
     ``2023-04``).  Readings equal to one counted by an earlier batch (same
     device, timestamp and measures; null equals null, NaN equals NaN, 0.0
-    equals -0.0) add nothing.  The check against earlier readings reads
-    only the ``seen`` folders of the months the batch's timestamps fall in.
+    equals -0.0) add nothing; see :mod:`aeriform.plans.seen`.
     """
     store = store.rstrip("/")
-    if batch_id in _committed(spark, store):
+    if _committed(spark, store, batch_id):
         return read_totals(spark, store)
-    earlier = [b for b in _committed(spark, store) if b < batch_id]
-
-    candidates = dedupe(drop_delivery_columns(batch).select(*READING_KEY)).withColumn(
-        "ts_month", _ts_month(F.col("timestamp"))
-    )
-    fresh = candidates
-    if earlier:
-        # Read from the batch's timestamp column alone (no deduplication);
-        # at most one value per calendar month, so the list stays small.
-        months = [r[0] for r in batch.select(_ts_month(F.col("timestamp")).alias("m")).distinct().collect()]
-        seen = (
-            spark.read.parquet(f"{store}/seen")
-            .where(F.col("batch").isin(earlier) & F.col("ts_month").isin(months))
-            .select(*READING_KEY, "ts_month")
-        )
-        same = [candidates[c].eqNullSafe(seen[c]) for c in ("ts_month", *READING_KEY)]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        fresh = candidates.join(seen, cond, "left_anti")
-    write_table(fresh, f"{store}/seen/batch={batch_id}", partition_by=("ts_month",))
-
-    added = spark.read.parquet(f"{store}/seen/batch={batch_id}").select(*READING_KEY)
+    added = first_seen(spark, batch, f"{store}/seen", batch_id)
     delta = totals_by(added, devices, ("area",), distinct=True).withColumnRenamed("rows", "silver_rows")
-    previous = read_totals(spark, store)
+    previous = _snapshot(spark, store, _latest(spark, store, before=batch_id))
     merged = _merge(previous, delta.select(*TOTALS.fieldNames()))
     write_table(merged, f"{store}/totals/batch={batch_id}")
     return read_totals(spark, store)

@@ -10,6 +10,7 @@ and none is missed.  The jobs are meant to be triggered with
 
 from aeriform.streaming.jobs import (
     ingest_new_files,
+    read_clean_readings,
     refresh_layers,
     stream_clean_readings,
     stream_gold_averages,
@@ -18,6 +19,7 @@ from aeriform.streaming.jobs import (
 
 __all__ = [
     "ingest_new_files",
+    "read_clean_readings",
     "refresh_layers",
     "stream_clean_readings",
     "stream_gold_averages",

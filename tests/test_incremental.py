@@ -78,7 +78,7 @@ def test_streaming_gold_clean_and_unknown_match_batch(spark, scratch):
     assert_same_rows(streams.read_gold(spark, f"{out}/gold").collect(), EXPECTED_GOLD)
     bronze = read_landing_zone(spark, landing)
     batch_clean = clean_readings(bronze.drop("received"))
-    assert_same_rows(spark.read.parquet(f"{out}/clean").select(*batch_clean.columns).collect(), batch_clean.collect())
+    assert_same_rows(streams.read_clean_readings(spark, f"{out}/clean").collect(), batch_clean.collect())
     unknown = spark.read.parquet(f"{out}/unknown")
     # d9 is not catalogued and the broken line has no device.
     assert sorted((r.device or "") for r in unknown.collect()) == ["", "d9"]
@@ -92,7 +92,7 @@ def test_streaming_jobs_in_one_file_batches_match_batch(spark, scratch):
     streams.stream_gold_averages(spark, landing, devices, f"{out}/gold", f"{out}/ck/gold", max_files_per_trigger=1)
     streams.stream_clean_readings(spark, landing, f"{out}/clean", f"{out}/ck/clean", max_files_per_trigger=1)
     assert_same_rows(streams.read_gold(spark, f"{out}/gold").collect(), EXPECTED_GOLD)
-    assert spark.read.parquet(f"{out}/clean").count() == 10
+    assert streams.read_clean_readings(spark, f"{out}/clean").count() == 10
 
 
 def test_totals_upsert_counts_resends_once_and_is_idempotent(spark, scratch):
