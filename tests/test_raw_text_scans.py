@@ -1,9 +1,12 @@
 """Spark's readers on whole raw tables against plain-Python readings of the rules."""
 
+import math
 import os
 
 import pandas as pd
 
+from aeriform.operators import union_batches
+from aeriform.plans.layers import run_pipeline
 from aeriform.sources import read_devices, read_landing_zone
 from aeriform.sources.lines import read_landing_lines
 from aeriform.operators.quarantine import broken_json_lines
@@ -64,3 +67,63 @@ def test_catalogue_scan_follows_the_rules(spark, data_root, scratch):
         expected = [row for r in lines.itertuples() if r.line_no > 1 for row in catalogue_rows(r.line)]
         got = read_devices(spark, folder).collect()
         assert_same_rows(got, expected)
+
+
+def _key(row):
+    # Reading identity: null equals null, NaN equals NaN, 0.0 equals -0.0.
+    def norm(v):
+        if isinstance(v, float):
+            return "nan" if math.isnan(v) else (0.0 if v == 0 else v)
+        return v
+
+    return tuple(norm(v) for v in row)
+
+
+def _report_text(x):
+    if x is None:
+        return None
+    if math.isnan(x):
+        return "NaN"
+    return format(x, ",.3f")
+
+
+def test_raw_run_gold_follows_the_rules(spark, data_root, scratch):
+    """Raw catalogue and landing text through all layers, against a plain-Python run."""
+    lines, root = _landing(data_root, "sf0.01", scratch)
+    cat_lines = _table(data_root, "sf0.01", "catalogue_lines")
+    folder = os.path.join(scratch, "catalogue")
+    _stage(cat_lines, folder, lambda k: "")
+
+    catalogue = [row for r in cat_lines.itertuples() if r.line_no > 1 for row in catalogue_rows(r.line)]
+    distinct = {}
+    for r in lines.itertuples():
+        for row in reading_rows(r.line):
+            distinct.setdefault(_key(row), row)
+    groups = {}
+    for device, ts, *measures in distinct.values():
+        month = ts.month if ts is not None else None
+        for code, _type, area, _customer in catalogue:
+            if code is not None and code == device:
+                groups.setdefault((area, month), []).append(measures)
+    expected = []
+    for (area, month), rows in groups.items():
+        means = []
+        for i in range(3):
+            values = [m[i] for m in rows if m[i] is not None]
+            means.append(_report_text(sum(values) / len(values)) if values else None)
+        expected.append((area, month, *means))
+
+    gold = run_pipeline(spark, folder, root, os.path.join(scratch, "out"))
+    assert_same_rows(gold.collect(), expected)
+    assert len(expected) > 10
+
+
+def test_union_keeps_both_batches_whole(spark, data_root, scratch):
+    lines, root = _landing(data_root, "odd", scratch)
+    readings = _table(data_root, "odd", "readings")
+    first = spark.read.parquet(os.path.join(data_root, "odd", "readings.parquet")).drop("source_file")
+    both = union_batches(first, read_landing_zone(spark, root))
+    scanned = [row + (r.received,) for r in lines.itertuples() for row in reading_rows(r.line)]
+    assert both.count() == len(readings) + len(scanned)
+    expected = [tuple(r) for r in first.collect()] + scanned
+    assert_same_rows(both.collect(), expected)
