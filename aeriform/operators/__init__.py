@@ -17,7 +17,7 @@ from aeriform.operators.clean import (
     with_month,
     with_year_month,
 )
-from aeriform.operators.join import JoinLimits, attach_devices, fits_in_broadcast, hot_keys
+from aeriform.operators.join import JoinLimits, attach_devices, fits_in_broadcast, hot_keys, join_checked
 from aeriform.operators.silver import gold_from_readings, project_silver, silver_rows
 
 __all__ = [
@@ -34,6 +34,7 @@ __all__ = [
     "format_measures",
     "gold_from_readings",
     "hot_keys",
+    "join_checked",
     "measure_totals",
     "project_silver",
     "silver_rows",

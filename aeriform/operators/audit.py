@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aeriform.functions.calendar import utc_date
 from aeriform.operators.clean import dedupe, drop_delivery_columns, with_month
+from aeriform.operators.join import join_checked
 from aeriform.schemas import READING_KEY
 
 
@@ -38,14 +39,14 @@ def unknown_device_readings(readings: DataFrame, devices: DataFrame) -> DataFram
             F.max("timestamp").alias("last_seen"),
         )
     )
-    return per_device.join(_codes(devices), F.col("device") == F.col("code"), "left_anti")
+    return join_checked(per_device, _codes(devices), F.col("device") == F.col("code"), "left_anti")
 
 
 def idle_devices(devices: DataFrame, readings: DataFrame) -> DataFrame:
     """Catalogue rows (repeats kept) whose non-null code never sent a reading."""
     senders = readings.where(F.col("device").isNotNull()).select("device").distinct()
     listed = devices.where(F.col("code").isNotNull())
-    return listed.join(senders, F.col("code") == F.col("device"), "left_anti").select(
+    return join_checked(listed, senders, F.col("code") == F.col("device"), "left_anti").select(
         "code", "type", "area", "customer"
     )
 
@@ -192,7 +193,7 @@ def layer_row_counts(devices: DataFrame, readings: DataFrame) -> DataFrame:
         # Marks one area row per code, so a device and month is counted once.
         .withColumn("first", F.row_number().over(Window.partitionBy("code").orderBy("area")) == 1)
     )
-    pairs = per_device_month.join(per_code_area, F.col("device") == F.col("code"), "left")
+    pairs = join_checked(per_device_month, per_code_area, F.col("device") == F.col("code"), "left")
     matched = F.col("code").isNotNull()
     layers = pairs.agg(
         F.coalesce(F.sum(F.when(~matched | F.col("first"), F.col("n"))), F.lit(0)).alias("cleaned"),

@@ -75,6 +75,24 @@ def hot_keys(df: DataFrame, key: str, limits: JoinLimits = DEFAULT_LIMITS) -> li
     return [r[key] for r in rows]
 
 
+def join_checked(
+    left: DataFrame,
+    right: DataFrame,
+    on,
+    how: str = "inner",
+    limits: JoinLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Join with ``right`` broadcast only when its measured size is within the bounds.
+
+    Beyond them the join is planned as a sort-merge join on the keys, where
+    adaptive execution splits a skewed key's partitions, instead of relying
+    on a size estimate from file statistics.
+    """
+    if fits_in_broadcast(right, limits.broadcast_rows, limits.broadcast_bytes):
+        return left.join(F.broadcast(right), on, how)
+    return left.join(right.hint("merge"), on, how)
+
+
 def attach_devices(
     readings: DataFrame,
     devices: DataFrame,
@@ -111,7 +129,7 @@ def attach_devices(
         hot = hot()
     hot = list(hot) if hot is not None else hot_keys(readings, reading_key, limits)
     if not hot:
-        return readings.join(side, key == F.col("__code"), how).drop("__code")
+        return readings.join(side.hint("merge"), key == F.col("__code"), how).drop("__code")
 
     n = limits.salt_buckets
     is_hot = key.isin(hot)
@@ -124,5 +142,5 @@ def attach_devices(
         F.explode(F.when(F.col("__code").isin(hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
     )
     cond = (key == F.col("__code")) & (F.col("__salt") == F.col("__salt_r"))
-    joined = salted.withColumnRenamed("__salt", "__salt_r").join(copies, cond, how)
+    joined = salted.withColumnRenamed("__salt", "__salt_r").join(copies.hint("merge"), cond, how)
     return joined.drop("__code", "__salt", "__salt_r")

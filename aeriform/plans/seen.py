@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from aeriform.functions.calendar import utc_date
 from aeriform.operators.clean import dedupe, drop_delivery_columns
+from aeriform.operators.join import join_checked
 from aeriform.schemas import READING_KEY, READINGS
 from aeriform.sources.tables import write_table
 from aeriform.storage import path_exists
@@ -57,12 +58,16 @@ def first_seen(spark: SparkSession, batch: DataFrame, store: str, batch_id: str)
         # Months are read from the batch's timestamp column alone; one value
         # per calendar month, so the list stays small.
         months = [r[0] for r in batch.select(ts_month(F.col("timestamp"))).distinct().collect()]
-        earlier = read_seen(spark, store).where((F.col("batch") < F.lit(batch_id)) & F.col("ts_month").isin(months))
+        earlier = (
+            read_seen(spark, store)
+            .where((F.col("batch") < F.lit(batch_id)) & F.col("ts_month").isin(months))
+            .select(*READING_KEY, "ts_month")
+        )
         same = [candidates[c].eqNullSafe(earlier[c]) for c in ("ts_month", *READING_KEY)]
         cond = same[0]
         for c in same[1:]:
             cond = cond & c
-        fresh = candidates.join(earlier.select(*READING_KEY, "ts_month"), cond, "left_anti")
+        fresh = join_checked(candidates, earlier, cond, "left_anti")
     target = f"{store}/batch={batch_id}"
     write_table(fresh, target, partition_by=("ts_month",))
     return spark.read.parquet(target).select(*READING_KEY)
