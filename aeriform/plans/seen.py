@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from aeriform.functions.calendar import utc_date
 from aeriform.operators.clean import dedupe, drop_delivery_columns
-from aeriform.operators.join import join_checked
 from aeriform.schemas import READING_KEY, READINGS
 from aeriform.sources.tables import write_table
 from aeriform.storage import path_exists
@@ -67,7 +66,10 @@ def first_seen(spark: SparkSession, batch: DataFrame, store: str, batch_id: str)
         cond = same[0]
         for c in same[1:]:
             cond = cond & c
-        fresh = join_checked(candidates, earlier, cond, "left_anti")
+        # The earlier readings grow with history, so no broadcast is forced:
+        # adaptive execution picks the strategy from the measured size of
+        # the shuffled sides.
+        fresh = candidates.join(earlier, cond, "left_anti")
     target = f"{store}/batch={batch_id}"
     write_table(fresh, target, partition_by=("ts_month",))
     return spark.read.parquet(target).select(*READING_KEY)
