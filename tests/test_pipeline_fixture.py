@@ -27,9 +27,18 @@ def test_raw_files_to_gold(spark, scratch):
     assert read_table(spark, paths.bronze_devices, DEVICES).count() == 7
 
     # A rerun replaces every layer with the same rows.
+    layers = {
+        path: read_table(spark, path, schema).collect()
+        for path, schema in (
+            (paths.bronze_devices, DEVICES),
+            (paths.bronze_readings, READINGS_LANDED),
+            (paths.silver, SILVER),
+        )
+    }
     again = run_pipeline(spark, devices, landing, out)
     assert_same_rows(again.collect(), EXPECTED_GOLD)
-    assert read_table(spark, paths.bronze_readings).count() == 12
+    for path, schema in ((paths.bronze_devices, DEVICES), (paths.bronze_readings, READINGS_LANDED), (paths.silver, SILVER)):
+        assert_same_rows(read_table(spark, path, schema).collect(), layers[path])
 
 
 def test_splitting_or_resending_files_leaves_gold_unchanged(spark, scratch):
