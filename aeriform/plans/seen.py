@@ -71,5 +71,8 @@ def first_seen(spark: SparkSession, batch: DataFrame, store: str, batch_id: str)
         # the shuffled sides.
         fresh = candidates.join(earlier, cond, "left_anti")
     target = f"{store}/batch={batch_id}"
-    write_table(fresh, target, partition_by=("ts_month",))
+    # Rows leave the dedupe (and anti-join) shuffle in partitions sized by
+    # adaptive execution; each task writes at most one file per month the
+    # batch touches, so no further shuffle is spent on the layout.
+    write_table(fresh, target, partition_by=("ts_month",), rebalance=False)
     return spark.read.parquet(target).select(*READING_KEY)
