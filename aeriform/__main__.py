@@ -25,11 +25,13 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--landing", required=True, help="landing zone root holding received=YYYY-MM-DD/")
         p.add_argument("--output", required=True, help="root of the bronze, silver and gold layers")
         p.add_argument("--show", type=int, default=0, help="print this many gold rows at the end")
+        p.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
         if name == "run":
             p.add_argument("--complete-only", action="store_true", help="drop readings lacking a field")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"aeriform-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"aeriform-{args.command}")
+    spark = builder.config("spark.ui.enabled", str(bool(args.ui)).lower()).getOrCreate()
     if args.command == "run":
         from aeriform.plans.layers import run_pipeline
 
