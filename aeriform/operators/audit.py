@@ -204,13 +204,8 @@ def layer_row_counts(devices: DataFrame, readings: DataFrame) -> DataFrame:
     def one(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("layer"), "rows")
 
-    stacked = layers.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(n).alias("layer"), F.col(n).cast("long").alias("rows")) for n in ("cleaned", "silver", "gold")]
-            )
-        ).alias("x")
-    ).select("x.layer", "x.rows")
+    entries = [F.struct(F.lit(n).alias("layer"), F.col(n).cast("long").alias("rows")) for n in ("cleaned", "silver", "gold")]
+    stacked = layers.select(F.explode(F.array(*entries)).alias("x")).select("x.layer", "x.rows")
     return one("bronze_devices", devices).unionByName(one("bronze_readings", readings)).unionByName(stacked)
 
 

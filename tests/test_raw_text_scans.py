@@ -7,7 +7,7 @@ import pandas as pd
 
 from aeriform.operators import union_batches
 from aeriform.plans.layers import run_pipeline
-from aeriform.sources import read_devices, read_landing_zone
+from aeriform.sources import read_devices, read_landing_zone, read_readings
 from aeriform.sources.lines import read_landing_lines
 from aeriform.operators.quarantine import broken_json_lines
 from tests.brute import catalogue_rows, reading_rows
@@ -41,6 +41,9 @@ def test_landing_scan_follows_the_rules(spark, data_root, scratch):
         ]
         got = read_landing_zone(spark, root).collect()
         assert_same_rows(got, expected)
+        plain = read_readings(spark, f"{root}/received=*/*.json")
+        assert plain.columns == ["device", "timestamp", "CO2_level", "humidity", "temperature"]
+        assert_same_rows(plain.collect(), [r[:5] for r in expected])
 
 
 def test_broken_lines_follow_the_rules(spark, data_root, scratch):
