@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeriform.functions.calendar import utc_date
+from aeriform.functions.calendar import utc_date, utc_month
 from aeriform.operators.clean import dedupe, drop_delivery_columns, with_month
 from aeriform.operators.join import join_checked
 from aeriform.schemas import READING_KEY
@@ -174,6 +174,37 @@ def device_silence_gaps(readings: DataFrame, min_silent_days: int = 7) -> DataFr
     )
 
 
+def area_month_coverage(devices: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per area and calendar month: catalogued devices, those that reported, and the share.
+
+    ``catalogued`` counts the distinct non-null codes listed in the area,
+    ``reporting`` those among them with a timestamped reading in that month
+    (any year), and ``share`` is their ratio.  Null area is a group of its
+    own.  Readings are first reduced to distinct (device, month) pairs, so
+    the join sees at most twelve rows per device.
+    """
+    listed = devices.where(F.col("code").isNotNull()).select("code", "area").distinct()
+    months = (
+        readings.where(F.col("device").isNotNull() & F.col("timestamp").isNotNull())
+        .select("device", utc_month(F.col("timestamp")).alias("month"))
+        .distinct()
+    )
+    reporting = (
+        join_checked(months, listed, F.col("device") == F.col("code"))
+        .groupBy("area", "month")
+        .agg(F.count(F.lit(1)).alias("reporting"))
+    )
+    catalogued = listed.groupBy(F.col("area").alias("c_area")).agg(F.count(F.lit(1)).alias("catalogued"))
+    joined = reporting.join(catalogued, reporting["area"].eqNullSafe(catalogued["c_area"]))
+    return joined.select(
+        "area",
+        "month",
+        "catalogued",
+        "reporting",
+        (F.col("reporting") / F.col("catalogued")).alias("share"),
+    )
+
+
 def layer_row_counts(devices: DataFrame, readings: DataFrame) -> DataFrame:
     """Rows per layer of one run: bronze inputs, cleaned readings, silver and gold.
 
@@ -211,6 +242,7 @@ def layer_row_counts(devices: DataFrame, readings: DataFrame) -> DataFrame:
 
 __all__ = [
     "area_label_variants",
+    "area_month_coverage",
     "conflicting_readings",
     "device_silence_gaps",
     "duplicate_device_codes",

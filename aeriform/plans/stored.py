@@ -221,6 +221,11 @@ def device_silence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audit.device_silence_gaps(readings_table(spark, folder))
 
 
+def area_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area and month, the share of catalogued devices that reported."""
+    return audit.area_month_coverage(devices_table(spark, folder), readings_table(spark, folder))
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.layer_row_counts(devices_table(spark, folder), readings_table(spark, folder))
 

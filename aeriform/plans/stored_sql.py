@@ -190,6 +190,16 @@ SELECT device, last_day, next_day, CAST(next_day - last_day - 1 AS INTEGER) AS s
 FROM g WHERE next_day IS NOT NULL AND next_day - last_day - 1 >= 7
 """
 
+AREA_MONTH_COVERAGE = f"""
+WITH listed AS (SELECT DISTINCT code, area FROM devices WHERE code IS NOT NULL),
+m AS (SELECT DISTINCT device, {_month('"timestamp"')} AS month FROM readings
+      WHERE device IS NOT NULL AND "timestamp" IS NOT NULL),
+r AS (SELECT l.area, m.month, count(*) AS reporting FROM m JOIN listed l ON m.device = l.code GROUP BY 1, 2),
+c AS (SELECT area, count(*) AS catalogued FROM listed GROUP BY area)
+SELECT r.area, r.month, c.catalogued, r.reporting, r.reporting / c.catalogued AS share
+FROM r JOIN c ON r.area IS NOT DISTINCT FROM c.area
+"""
+
 # Records of landing lines: a line's object, or each object of its top-level
 # array; (source_file, line_no, idx) names one record.
 _RECORDS = """
@@ -265,5 +275,6 @@ BY_QUERY = {
     "invalid_timestamp_lines": INVALID_TIMESTAMP_LINES,
     "area_label_variants": AREA_LABEL_VARIANTS,
     "device_silence_gaps": DEVICE_SILENCE_GAPS,
+    "area_month_coverage": AREA_MONTH_COVERAGE,
     "unknown_field_report": UNKNOWN_FIELD_REPORT,
 }

@@ -177,3 +177,17 @@ def test_device_silence_gaps(spark):
     rows += [("b", day, 1.0, 1.0, 1.0), ("b", None, 1.0, 1.0, 1.0), (None, day + dt.timedelta(days=30), 1.0, 1.0, 1.0)]
     got = sorted(tuple(r) for r in device_silence_gaps(_readings(spark, rows)).collect())
     assert got == [("a", dt.date(2022, 1, 2), dt.date(2022, 1, 10), 7), ("a", dt.date(2022, 1, 10), dt.date(2022, 1, 21), 10)]
+
+
+def test_area_month_coverage(spark):
+    from aeriform.operators.audit import area_month_coverage
+
+    devices = spark.createDataFrame(
+        [("a", "t", "North", "c"), ("b", "t", "North", "c"), ("b", "t", "North", "c"), ("c", "t", None, "c"),
+         (None, "t", "North", "c")],
+        "code string, type string, area string, customer string",
+    )
+    april = [dt.datetime(2022, 4, 3, tzinfo=UTC), dt.datetime(2023, 4, 9, tzinfo=UTC)]
+    rows = [("a", t, 1.0, 1.0, 1.0) for t in april] + [("c", april[0], 1.0, 1.0, 1.0), ("zz", april[0], 1.0, 1.0, 1.0)]
+    got = sorted((tuple(r) for r in area_month_coverage(devices, _readings(spark, rows)).collect()), key=str)
+    assert got == sorted([("North", 4, 2, 1, 0.5), (None, 4, 1, 1, 1.0)], key=str)

@@ -45,6 +45,7 @@ JOBS = {
     "unknown_field_report": stored.unknown_field_report,
     "area_label_variants": stored.area_label_variants,
     "device_silence_gaps": stored.device_silence_gaps,
+    "area_month_coverage": stored.area_month_coverage,
 }
 
 
