@@ -31,10 +31,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def readings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze readings stored in ``folder``."""
     return _table(spark, folder, "readings")
 
 
 def devices_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The device catalogue stored in ``folder``."""
     return _table(spark, folder, "devices")
 
 
@@ -180,34 +182,42 @@ def read_partitioned_slice(
 
 
 def unknown_device_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that send readings but are missing from the catalogue, with counts and first and last time."""
     return audit.unknown_device_readings(readings_table(spark, folder), devices_table(spark, folder))
 
 
 def idle_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows whose code never sent a reading."""
     return audit.idle_devices(devices_table(spark, folder), readings_table(spark, folder))
 
 
 def duplicate_device_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes listed more than once, with the number of listings and distinct areas."""
     return audit.duplicate_device_codes(devices_table(spark, folder))
 
 
 def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Device and time pairs that carry two or more different readings."""
     return audit.conflicting_readings(readings_table(spark, folder))
 
 
 def retransmission_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: delivered rows, distinct readings, and the repeats cleaning removes."""
     return audit.retransmission_summary(readings_table(spark, folder))
 
 
 def resent_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings delivered on two or more received dates, with the first and last."""
     return audit.resent_readings(readings_table(spark, folder))
 
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that arrived a week or more after the UTC day they were measured."""
     return audit.late_readings(readings_table(spark, folder))
 
 
 def incomplete_readings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per received date: rows, rows missing each required field, complete rows."""
     return audit.incomplete_readings_report(readings_table(spark, folder))
 
 
@@ -227,13 +237,16 @@ def area_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per layer of a run: bronze inputs, cleaned readings, silver and gold."""
     return audit.layer_row_counts(devices_table(spark, folder), readings_table(spark, folder))
 
 
 def invalid_timestamp_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing records whose timestamp is present but cannot be parsed, with its text."""
     return quarantine.invalid_timestamp_lines(_table(spark, folder, "landing_lines"))
 
 
 def unknown_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields devices send outside the reading schema, with record and file counts."""
     return quarantine.unknown_field_report(_table(spark, folder, "landing_lines"))
 
