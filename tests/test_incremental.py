@@ -136,3 +136,19 @@ def test_full_run_with_complete_readings_only(spark, scratch):
     # d1's 2022 reading lacks a humidity, so North in April keeps three readings.
     assert rows[("North", 4)].avg_CO2_level == "1,200.000"
     assert ("South", 5) not in rows  # its only reading lacks a temperature
+
+
+def test_command_line_refresh_loads_new_files_once(spark, scratch):
+    from aeriform.__main__ import main
+
+    devices = _devices(scratch)
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    days = list(DAYS.items())
+    write_day(landing, *days[0])
+    main(["refresh", "--devices", devices, "--landing", landing, "--output", out])
+    for day in days[1:]:
+        write_day(landing, *day)
+    main(["refresh", "--devices", devices, "--landing", landing, "--output", out])
+    main(["refresh", "--devices", devices, "--landing", landing, "--output", out])
+    assert read_table(spark, LayerPaths(out).bronze_readings).count() == 12
+    assert_same_rows(read_table(spark, LayerPaths(out).gold).collect(), EXPECTED_GOLD)
