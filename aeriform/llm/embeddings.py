@@ -33,6 +33,8 @@ BLOCK = 1024
 
 def matrix(vectors: pa.Array) -> np.ndarray:
     """Unit vectors in double precision."""
+    if not len(vectors):
+        return np.zeros((0, 0))
     x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     x /= np.abs(x).max(axis=1, keepdims=True)  # lengths of very large or small vectors stay finite
     return x / np.linalg.norm(x, axis=1, keepdims=True)

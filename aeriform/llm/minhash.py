@@ -43,6 +43,11 @@ SPLIT_CHARS = 1_000_000
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def stream(number: int) -> np.uint64:
+    """What sets a numbered stream of random values apart from others."""
+    return np.uint64(number * 0x9E3779B97F4A7C15 % (1 << 64))
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: every bit of the result depends on every bit of ``x``."""
     x = (x ^ (x >> np.uint64(30))) * _M1
@@ -92,11 +97,11 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, count: np.ndarray, n: int
         low, width = 0, 1
         while len(rows):
             # The points of the range (low, low + width] of each shingle, one after another.
-            seed = mixed(shingle[rows] + np.uint64(low + 1) * np.uint64(0xD1342543DE82EF95))
+            seed = mixed(shingle[rows] ^ stream(low + 1))
             time, live, turn = np.zeros(len(rows)), np.arange(len(rows)), 0
             while len(live):
                 turn += 1
-                draw = mixed(seed[live] + np.uint64(turn) * np.uint64(0x9E3779B97F4A7C15))
+                draw = mixed(seed[live] + stream(turn))
                 time[live] -= np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53) / width
                 live_now = time[live] <= horizon[owner[rows[live]]]
                 live, draw = live[live_now], draw[live_now]

@@ -48,7 +48,7 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float] = (5, 2, 1),
         each = left / sum(weight[s] for s in open_)
         full = {s for s in open_ if weight[s] * each > most * sizes[s]}
         for s in full or open_:
-            result[s] = most * sizes[s] if full else weight[s] * each
+            result[s] = float(most * sizes[s]) if full else weight[s] * each
         left -= sum(result[s] for s in full)
         open_ -= full or open_
     return result
