@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeriform.llm import embeddings, langid, minhash, mixing, packing, quality, syncmers, tokenstore, toxicity, warc
-from aeriform.llm.common import stored
+from aeriform.llm.common import small_batches, stored
 from aeriform.llm.tokens import read_tokenizer
 from aeriform.storage import run_dir
 
@@ -34,6 +34,7 @@ def held_out(parts: int, part: int) -> Column:
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 

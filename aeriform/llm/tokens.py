@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from aeriform.llm.common import runs_of
 
 #: Words that a worker remembers before it starts afresh; bounds its memory only.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Characters split into words at once.
 SPLIT_CHARS = 1_000_000
 
@@ -26,6 +26,7 @@ def read_tokenizer(path: str) -> str:
     """The tokenizer file's text, to be sent to the workers."""
     return Path(path).read_text(encoding="utf-8")
 
+
 #: Latin letters up to here keep their form under Unicode's composing normaliser.
 LAST_PLAIN = "\u024f"
 #: Byte-level vocabularies show bytes without a printable Latin-1 character as those from 256 on.

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeriform.llm import jobs, langid, minhash, mixing, packing, quality
-from aeriform.llm.common import fresh_name, stored
+from aeriform.llm.common import fresh_name, small_batches, stored
 from aeriform.llm.tokens import read_tokenizer
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in a language that the corpus knows; those without a letter go."""
+    small_batches(spark)
     model = langid.train(docs)
     return docs.where(F.coalesce(langid.language_of(model, F.col("text"))["lang"], F.lit(langid.UNKNOWN)) != langid.UNKNOWN)
 
