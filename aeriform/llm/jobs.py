@@ -90,7 +90,7 @@ def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         syncmers.as_text(F.col("own")).alias("fingerprint"),
         syncmers.as_text(F.col("edited")).alias("edited_fingerprint"),
         syncmers.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        syncmers.likeness(F.col("own"), F.col("next")).alias("near_next"),
+        "near_next",
     )
 
 

@@ -52,15 +52,15 @@ def sketch(text: Column) -> Column:
     A text too short to hold an anchor has the hash of the whole of it, and
     one without words has none.
     """
-    chosen = F.transform(F.filter(runs(text), is_syncmer), lambda run: F.xxhash64(run).bitwiseAND(F.lit(0xFFFFFFFF)))
-    whole = F.when(text.rlike(r"\S"), F.array(F.xxhash64(text).bitwiseAND(F.lit(0xFFFFFFFF)))).otherwise(F.array().cast("array<long>"))
+    chosen = F.transform(F.filter(runs(text), is_syncmer), lambda run: F.hash(run))
+    whole = F.when(text.rlike(r"\S"), F.array(F.hash(text))).otherwise(F.array().cast("array<int>"))
     found = given(chosen, lambda hashes: F.when(F.size(hashes) > 0, hashes).otherwise(whole))
     return F.slice(F.sort_array(F.array_distinct(found)), 1, SKETCH)
 
 
 def as_text(sketch: Column) -> Column:
     """A fingerprint: eight hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+    return F.array_join(F.transform(sketch, lambda h: F.lower(F.right(F.lpad(F.hex(h), F.lit(8), F.lit("0")), F.lit(8)))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -94,14 +94,20 @@ def half_replaced(docs: DataFrame) -> DataFrame:
     """Fingerprints of documents before and after their second half is replaced by another's first.
 
     The other document is the one with the next smaller id.  Returns
-    ``doc_id``, ``n_chars``, the edited text, the sketches of the document,
-    of its edited text and of the other document.
+    ``doc_id``, ``n_chars``, ``edited_text``, the sketches of the document
+    (``own``) and of its edited text (``edited``), and ``near_next``, its
+    likeness to the other document.
+
+    Texts are shuffled once, whole, and their first halves once more.
     """
     texts = docs.select(F.col("doc_id"), text_or_empty().alias("text"))
     own = stored(texts.select("doc_id", F.length("text").alias("n_chars"), sketch(F.col("text")).alias("own")), "sketches")
-    order = stored(following(own), "next")
-    wanted = order.join(own.select("doc_id", "n_chars", "own"), "doc_id").withColumn("half", F.floor(F.col("n_chars") / 2).cast("int"))
-    wanted = wanted.join(own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next")), "next_id")
-    heads = texts.withColumnRenamed("doc_id", "next_id").join(wanted, "next_id").withColumn("head", F.left("text", F.col("half"))).drop("text", "next_id")
-    edited = texts.join(heads, "doc_id").withColumn("edited_text", F.concat(F.left("text", F.col("n_chars") - F.col("half")), F.col("head")))
-    return edited.select("doc_id", "n_chars", "edited_text", "own", sketch(F.col("edited_text")).alias("edited"), "next")
+    pairs = following(own).join(own, "doc_id").alias("a").join(own.alias("b"), F.col("a.next_id") == F.col("b.doc_id"))
+    near = likeness(F.col("a.own"), F.col("b.own")).alias("near_next")
+    pairs = stored(pairs.select("a.doc_id", "a.next_id", F.floor(F.col("a.n_chars") / 2).cast("int").alias("half"), near), "pairs")
+
+    heads = texts.alias("t").join(pairs.alias("p"), F.col("t.doc_id") == F.col("p.next_id"))
+    heads = heads.select("p.doc_id", "p.half", "p.near_next", F.left("t.text", F.col("p.half")).alias("head"))
+    edited = texts.join(heads, "doc_id").join(own, "doc_id")
+    edited = edited.withColumn("edited_text", F.concat(F.left("text", F.col("n_chars") - F.col("half")), F.col("head")))
+    return edited.select("doc_id", "n_chars", "edited_text", "own", sketch(F.col("edited_text")).alias("edited"), "near_next")
