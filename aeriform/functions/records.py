@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time as devices send it: date 'T' time, optional fraction,
 # optional 'Z' or '±HH:MM' offset.
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][XXX]"
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 
@@ -20,11 +21,13 @@ def json_records(line: Column) -> Column:
     array of objects gives each of them.  A line that is not valid JSON, or
     an array with an element that is not an object, gives null.
     """
+    # Spark's JSON functions read the first value of a line and pass over what follows it.
+    single = (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1) & F.try_parse_json(line).isNotNull()
     elements = F.from_json(line, "array<string>")
     all_objects = F.forall(elements, lambda e: F.json_object_keys(e).isNotNull())
     return (
-        F.when(F.json_object_keys(line).isNotNull(), F.array(line))
-        .when(elements.isNotNull() & all_objects, elements)
+        F.when(single & F.json_object_keys(line).isNotNull(), F.array(line))
+        .when(single & elements.isNotNull() & all_objects, elements)
     )
 
 
@@ -33,11 +36,10 @@ def timestamp_text_is_valid(raw: Column, epoch_seconds: Column) -> Column:
 
     ``raw`` is the field as text and ``epoch_seconds`` the field read as a
     JSON integer (null unless the field is an integer).  Valid are ISO-8601
-    date-times with real calendar values, and integers of epoch seconds.
+    date-times with real calendar and offset values, and integers of epoch
+    seconds.
     """
-    wall_clock = F.substring(raw, 1, 19)
-    calendar_ok = F.try_to_timestamp(wall_clock, F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull()
-    iso_ok = raw.rlike(ISO_INSTANT) & calendar_ok
+    iso_ok = raw.rlike(ISO_INSTANT) & F.try_to_timestamp(raw, F.lit(ISO_FORMAT)).isNotNull()
     return epoch_seconds.isNotNull() | F.coalesce(iso_ok, F.lit(False))
 
 

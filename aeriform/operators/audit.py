@@ -44,9 +44,11 @@ def unknown_device_readings(readings: DataFrame, devices: DataFrame) -> DataFram
 
 def idle_devices(devices: DataFrame, readings: DataFrame) -> DataFrame:
     """Catalogue rows (repeats kept) whose non-null code never sent a reading."""
-    senders = readings.where(F.col("device").isNotNull()).select("device").distinct()
     listed = devices.where(F.col("code").isNotNull())
-    return join_checked(listed, senders, F.col("code") == F.col("device"), "left_anti").select(
+    codes = listed.select(F.col("code").alias("listed")).distinct()
+    # Readings are scanned once and narrowed to catalogued senders, no more than the catalogue has codes.
+    senders = join_checked(readings.select("device"), codes, F.col("device") == F.col("listed"), "left_semi").distinct()
+    return listed.join(senders, F.col("code") == F.col("device"), "left_anti").select(
         "code", "type", "area", "customer"
     )
 
@@ -159,7 +161,8 @@ def device_silence_gaps(readings: DataFrame, min_silent_days: int = 7) -> DataFr
     so a device sending a large share of all readings still has at most one
     row per day when the window orders its days.  One row per gap:
     ``last_day`` before the silence, ``next_day`` after it, and
-    ``silent_days`` strictly between them.
+    ``silent_days`` strictly between them.  A device that is still silent on
+    the last day of all readings has a null ``next_day``.
     """
     days = (
         readings.where(F.col("device").isNotNull() & F.col("timestamp").isNotNull())
@@ -168,8 +171,9 @@ def device_silence_gaps(readings: DataFrame, min_silent_days: int = 7) -> DataFr
     )
     following = F.lead("day").over(Window.partitionBy("device").orderBy("day"))
     gaps = days.select("device", F.col("day").alias("last_day"), following.alias("next_day"))
-    silent = (F.datediff(F.col("next_day"), F.col("last_day")) - 1).cast("int")
-    return gaps.where(F.col("next_day").isNotNull()).withColumn("silent_days", silent).where(
+    end = F.date_add(days.agg(F.max("day")).scalar(), 1)
+    silent = (F.datediff(F.coalesce("next_day", end), F.col("last_day")) - 1).cast("int")
+    return gaps.withColumn("silent_days", silent).where(
         F.col("silent_days") >= min_silent_days
     )
 

@@ -75,4 +75,5 @@ def first_seen(spark: SparkSession, batch: DataFrame, store: str, batch_id: str)
     # adaptive execution; each task writes at most one file per month the
     # batch touches, so no further shuffle is spent on the layout.
     write_table(fresh, target, partition_by=("ts_month",), rebalance=False)
-    return spark.read.parquet(target).select(*READING_KEY)
+    # A batch that brings nothing new leaves no file to take a schema from.
+    return spark.read.schema(READINGS).parquet(target).select(*READING_KEY)

@@ -137,15 +137,10 @@ def avg_by_device_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Store readings as Parquet, replacing what was there, and read them back.
-
-    The table is written twice to the same path; the second write replaces
-    the first, so the result holds one copy.
-    """
+    """Store readings as Parquet and read them back."""
     out = run_dir(spark, "readings-copy")
     readings = readings_table(spark, folder)
     write_table(readings, out)
-    write_table(readings, out)
     return read_table(spark, out, readings.schema)
 
 

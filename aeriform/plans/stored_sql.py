@@ -186,8 +186,8 @@ DEVICE_SILENCE_GAPS = """
 WITH d AS (SELECT DISTINCT device, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day FROM readings
            WHERE device IS NOT NULL AND "timestamp" IS NOT NULL),
 g AS (SELECT device, day AS last_day, lead(day) OVER (PARTITION BY device ORDER BY day) AS next_day FROM d)
-SELECT device, last_day, next_day, CAST(next_day - last_day - 1 AS INTEGER) AS silent_days
-FROM g WHERE next_day IS NOT NULL AND next_day - last_day - 1 >= 7
+SELECT device, last_day, next_day, CAST(coalesce(next_day, (SELECT max(day) FROM d) + 1) - last_day - 1 AS INTEGER) AS silent_days
+FROM g WHERE coalesce(next_day, (SELECT max(day) FROM d) + 1) - last_day - 1 >= 7
 """
 
 AREA_MONTH_COVERAGE = f"""

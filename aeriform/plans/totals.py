@@ -51,10 +51,10 @@ def _committed(spark: SparkSession, store: str, batch_id: str) -> bool:
     return path_exists(spark, f"{store}/totals/batch={batch_id}/_SUCCESS")
 
 
-def _latest(spark: SparkSession, store: str, before: str | None = None) -> str | None:
-    """The newest committed snapshot (older than ``before`` when given)."""
+def _latest(spark: SparkSession, store: str) -> str | None:
+    """The newest committed snapshot."""
     for b in reversed(_snapshots(spark, store)):
-        if (before is None or b < before) and _committed(spark, store, b):
+        if _committed(spark, store, b):
             return b
     return None
 
@@ -83,14 +83,18 @@ def upsert_batch(
     Batch ids must sort in the order batches are applied (such as
     ``2023-04``).  Readings equal to one counted by an earlier batch (same
     device, timestamp and measures; null equals null, NaN equals NaN, 0.0
-    equals -0.0) add nothing; see :mod:`aeriform.plans.seen`.
+    equals -0.0) add nothing; see :mod:`aeriform.plans.seen`.  A new batch
+    that sorts before one already counted is an error.
     """
     store = store.rstrip("/")
     if _committed(spark, store, batch_id):
         return read_totals(spark, store)
+    latest = _latest(spark, store)
+    if latest is not None and batch_id < latest:
+        raise ValueError(f"batch {batch_id!r} comes before {latest!r}, which is already counted")
     added = first_seen(spark, batch, f"{store}/seen", batch_id)
     delta = totals_by(added, devices, ("area",), distinct=True).withColumnRenamed("rows", "silver_rows")
-    previous = _snapshot(spark, store, _latest(spark, store, before=batch_id))
+    previous = _snapshot(spark, store, latest)
     merged = _merge(previous, delta.select(*TOTALS.fieldNames()))
     write_table(merged, f"{store}/totals/batch={batch_id}")
     return read_totals(spark, store)

@@ -8,15 +8,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeriform.functions.records import ISO_FORMAT
 from aeriform.schemas import READINGS, READINGS_LANDED
 
 #: Files the landing zone scan picks up below its root.
 LANDING_GLOB = "received=*/*.json"
 
 
+#: How landing files are parsed.  Zone-less timestamps are UTC instants,
+#: whatever the session zone, and text that is no full date-time is null:
+#: Spark would otherwise complete a bare time with the current date.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "timeZone": "UTC",
+    "timestampFormat": ISO_FORMAT,
+    "enableDateTimeParsingFallback": "false",
+    "allowSingleQuotes": "false",
+}
+
+
 def _json_reader(spark: SparkSession, schema):
-    # Zone-less timestamps are UTC instants, whatever the session zone.
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").option("timeZone", "UTC")
+    return spark.read.schema(schema).options(**JSON_OPTIONS)
 
 
 def read_readings(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -19,7 +19,8 @@ def write_table(
     """Store ``df`` as Parquet at ``path``, replacing earlier output.
 
     Every task writes its own files in parallel and the job commits them
-    together, so readers see either the old table or the new one.  With
+    together.  Spark removes the old table before it writes, so a write that
+    fails leaves none; run the job again.  With
     ``partition_by`` the table is laid out as ``col=value/`` folders that
     later reads prune.  Rows are then first rebalanced on those columns
     (adaptive execution splits a large value over several tasks and merges

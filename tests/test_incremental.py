@@ -3,14 +3,16 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from aeriform.operators import clean_readings
+from aeriform.operators.quarantine import broken_json_lines
 from aeriform.plans.layers import LayerPaths, build_bronze, run_pipeline
 from aeriform.plans.redelivery import replace_received_day
 from aeriform.plans.totals import read_totals, upsert_batch
 from aeriform.schemas import READINGS_LANDED
-from aeriform.sources import read_devices, read_landing_zone, read_table
+from aeriform.sources import read_devices, read_landing_zone, read_readings, read_table
 from aeriform.streaming import jobs as streams
 from tests.frames import assert_same_rows
 from tests.landing_fixture import DAYS, DEVICES_CSV, EXPECTED_GOLD, make_fixture, write_day
@@ -150,5 +152,75 @@ def test_command_line_refresh_loads_new_files_once(spark, scratch):
         write_day(landing, *day)
     main(["refresh", "--devices", devices, "--landing", landing, "--output", out])
     main(["refresh", "--devices", devices, "--landing", landing, "--output", out])
-    assert read_table(spark, LayerPaths(out).bronze_readings).count() == 12
+    assert read_table(spark, LayerPaths(out, readings="landed_readings").bronze_readings).count() == 12
     assert_same_rows(read_table(spark, LayerPaths(out).gold).collect(), EXPECTED_GOLD)
+
+
+def test_files_with_old_times_are_loaded(spark, scratch):
+    landing, bronze, ckpt = (os.path.join(scratch, n) for n in ("landing", "bronze", "ckpt"))
+    days = list(DAYS.items())
+    write_day(landing, *days[0])
+    streams.ingest_new_files(spark, landing, bronze, ckpt)
+    write_day(landing, *days[1], name="late.json")
+    old = time.time() - 30 * 86400
+    os.utime(os.path.join(landing, f"received={days[1][0]}", "late.json"), (old, old))
+    streams.ingest_new_files(spark, landing, bronze, ckpt)
+    assert read_table(spark, bronze).count() == read_landing_zone(spark, landing).count()
+
+
+def test_full_runs_and_refreshes_share_an_output(spark, scratch):
+    devices = _devices(scratch)
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i, day in enumerate(DAYS.items()):
+        write_day(landing, *day)
+        complete, parts = i == 1, ("area", "month") if i == 2 else ()
+        refreshed = streams.refresh_layers(spark, landing, devices, out, complete_only=complete, partition_by=parts).collect()
+        assert_same_rows(refreshed, run_pipeline(spark, devices, landing, out, complete_only=complete, partition_by=parts).collect())
+
+
+def test_replace_day_refuses_streamed_bronze_and_missing_days(spark, scratch):
+    landing, bronze, ckpt = (os.path.join(scratch, n) for n in ("landing", "bronze", "ckpt"))
+    day, lines = next(iter(DAYS.items()))
+    write_day(landing, day, lines)
+    streams.ingest_new_files(spark, landing, bronze, ckpt)
+    with pytest.raises(ValueError):
+        replace_received_day(spark, landing, bronze, day)
+    with pytest.raises(FileNotFoundError):
+        replace_received_day(spark, landing, os.path.join(scratch, "other"), "1999-01-01")
+    assert read_table(spark, bronze).count() == read_landing_zone(spark, landing).count()
+
+
+def test_an_empty_redelivered_day_removes_its_rows(spark, scratch):
+    landing, paths = os.path.join(scratch, "landing"), LayerPaths(os.path.join(scratch, "out"))
+    for day in DAYS.items():
+        write_day(landing, *day)
+    build_bronze(spark, _devices(scratch), landing, paths)
+    gone, kept = list(DAYS)[0], read_landing_zone(spark, landing)
+    expected = kept.where(F.col("received") != gone).count()
+    write_day(landing, gone, [])
+    assert replace_received_day(spark, landing, paths.bronze_readings, gone).count() == expected
+
+
+def test_totals_refuse_a_batch_out_of_order(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "totals")
+    write_day(landing, *next(iter(DAYS.items())))
+    rows, devices = read_landing_zone(spark, landing), read_devices(spark, _devices(scratch))
+    upsert_batch(spark, rows, "2023-02", devices, store)
+    with pytest.raises(ValueError):
+        upsert_batch(spark, rows, "2023-01", devices, store)
+
+
+def test_only_full_date_times_are_timestamps(spark, scratch):
+    good = ["2022-04-01T10:00:00", "2022-04-01T10:00:00Z", "2022-04-01T12:00:00.000+02:00"]
+    bad = ["10:00", "T10:00:00", "2022", "2022-04-01", "2022-04-01 10:00:00", "2022-13-01T10:00:00", "2022-04-01T10:00:00+25:00"]
+    path = os.path.join(scratch, "readings.json")
+    with open(path, "w") as f:
+        f.writelines(f'{{"device": "d", "timestamp": "{t}"}}\n' for t in good + bad)
+    found = [r[0] for r in read_readings(spark, path).select(F.unix_timestamp("timestamp")).collect()]
+    assert found == [1648807200] * len(good) + [None] * len(bad)
+
+
+def test_only_single_json_values_are_valid_lines(spark):
+    good, bad = ['{"a": 1}', '[{"a": 1}, {"b": 2}]'], ['{"a": 1}{"b": 2}', '{"a": 1} xyz', "{'a': 1}", '{"a": 1}, {"b": 2}', '{"a"']
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    assert {r["line"] for r in broken_json_lines(lines).collect()} == set(bad)

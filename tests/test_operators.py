@@ -176,7 +176,8 @@ def test_device_silence_gaps(spark):
     rows = [("a", day + dt.timedelta(days=d), 1.0, 1.0, 1.0) for d in (0, 0, 1, 9, 20)]
     rows += [("b", day, 1.0, 1.0, 1.0), ("b", None, 1.0, 1.0, 1.0), (None, day + dt.timedelta(days=30), 1.0, 1.0, 1.0)]
     got = sorted(tuple(r) for r in device_silence_gaps(_readings(spark, rows)).collect())
-    assert got == [("a", dt.date(2022, 1, 2), dt.date(2022, 1, 10), 7), ("a", dt.date(2022, 1, 10), dt.date(2022, 1, 21), 10)]
+    assert got == [("a", dt.date(2022, 1, 2), dt.date(2022, 1, 10), 7), ("a", dt.date(2022, 1, 10), dt.date(2022, 1, 21), 10),
+                   ("b", dt.date(2022, 1, 1), None, 20)]
 
 
 def test_area_month_coverage(spark):

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from aeriform.operators.join import fits_in_broadcast
 from aeriform.plans.seen import first_seen, read_seen
 from aeriform.schemas import READINGS
@@ -32,6 +34,15 @@ def test_first_seen_across_batches(spark, scratch):
     assert sorted({r.ts_month for r in read_seen(spark, store).collect()}) == ["2022-01", "none"]
 
 
+def test_a_batch_of_resends_only_adds_nothing_and_the_next_one_loads(spark, scratch):
+    store = os.path.join(scratch, "seen")
+    one = spark.createDataFrame([("a", T1, 1.0, 1.0, 1.0)], READINGS)
+    assert first_seen(spark, one, store, "001").count() == 1
+    assert first_seen(spark, one, store, "002").count() == 0
+    assert first_seen(spark, one.limit(0), store, "003").count() == 0
+    assert first_seen(spark, one.withColumn("device", F.lit("b")), store, "004").count() == 1
+
+
 def test_broadcast_bound_counts_rows_and_bytes(spark):
     df = spark.createDataFrame([("x" * 100, 1)] * 10, "code string, n int")
     assert fits_in_broadcast(df, 10, 10_000)
