@@ -65,7 +65,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, page_id: st
     rows.select(F.concat(F.lit(MAGIC), *lines, F.lit("\r\n"), block)).write.option("lineSep", END).text(path)
 
 
-CHUNKS = pa.schema([("file", pa.string()), ("split", pa.int64()), ("at", pa.int64()), ("size", pa.int64()), ("chunk", pa.string())])
+CHUNKS = pa.schema([("file", pa.int64()), ("split", pa.int64()), ("at", pa.int64()), ("size", pa.int64()), ("chunk", pa.string())])
 
 
 def number_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +89,9 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.option("lineSep", MAGIC).text(path)
     size = F.octet_length("value").cast("long") + len(MAGIC)
-    found = lines.select("_metadata.file_path", "_metadata.file_block_start", size.alias("size"), "value")
-    chunks = stored(found.mapInArrow(number_chunks, "file string, split long, at long, size long, chunk string"), "chunks")
+    # Every row carries its file, so a number stands for the path.
+    found = lines.select(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.file_block_start", size.alias("size"), "value")
+    chunks = stored(found.mapInArrow(number_chunks, "file long, split long, at long, size long, chunk string"), "chunks")
     splits = chunks.groupBy("file", "split").agg(F.sum("size").alias("n"))
     before = splits.select("file", "split", (F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")).alias("before"))
     # The text before a file's first magic is empty and takes no room, but the separator was counted for it.
@@ -116,8 +117,8 @@ def reachable(links: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every record: ``file``, ``offset``, ``header`` (its field lines) and ``block``."""
-    found = stored(candidates(spark, path), "candidates")
+    """Every record: ``file`` (a number for each file), ``offset``, ``header`` (its field lines) and ``block``."""
+    found = candidates(spark, path)
     head = F.instr("chunk", END)
     length = F.regexp_extract(F.left("chunk", head + 1), r"(?i)(?:^|\r\n)Content-Length: *(\d{1,18})\r\n", 1).try_cast("long")
     after = F.col("offset") + len(MAGIC) + F.octet_length(F.left("chunk", head - 1)) + len(END) + length + len(END)
