@@ -38,10 +38,10 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
-def labelled(spark: SparkSession, docs: DataFrame, tables: str, label: str) -> DataFrame:
-    """The documents that have the label and aren't held out, with it as ``label``."""
-    marks = spark.read.parquet(f"{tables}/labels.parquet").select(F.col("doc_id"), F.col(label).alias("label"))
-    return docs.where(~held_out(5, 0)).join(marks.where(F.col("label").isNotNull()), "doc_id")
+def labels(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents that have the named label and aren't held out."""
+    marks = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", F.col(name).alias("label"))
+    return marks.where(~held_out(5, 0) & F.col("label").isNotNull())
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality score, learned from the labelled ones that aren't held out."""
     measured = stored(documents(spark, tables).select("doc_id", quality.statistics("text").alias("statistics")), "statistics")
-    model = quality.fit(labelled(spark, measured, tables, "quality"))
+    model = quality.fit(measured.join(labels(spark, tables, "quality"), "doc_id"))
     scored = measured.select("doc_id", held_out(5, 0).alias("held_out"), quality.quality_of(model, F.col("statistics")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
@@ -104,7 +104,7 @@ def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's toxicity score, learned from the labelled ones that aren't held out."""
     docs = documents(spark, tables)
-    machine = toxicity.fit(*toxicity.training_sample(labelled(spark, docs, tables, "toxic")))
+    machine = toxicity.fit(*toxicity.training_sample(docs, labels(spark, tables, "toxic")))
     scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), toxicity.toxicity_of(machine, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

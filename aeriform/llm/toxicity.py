@@ -213,11 +213,16 @@ def split_sentences(text: str) -> list[str]:
     return re.split(r"(?<=[.!?])\s|\n", text)
 
 
-def training_sample(docs: DataFrame, text: str = "text", label: str = "label", each: int = 1500) -> tuple[list[str], list[str]]:
-    """About ``each`` whole documents with label 1 and with label 0."""
-    counts = {r[label]: r["n"] for r in docs.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect() if r[label] in (0, 1)}
-    drawn = docs.sampleBy(label, {k: min(1.0, each / n) for k, n in counts.items()}, seed=23).select(text, label).where(F.col(text).isNotNull()).collect()
-    return tuple(sorted(r[text] for r in drawn if r[label] == k) for k in (1, 0))
+def training_sample(docs: DataFrame, marks: DataFrame, doc_id: str = "doc_id", text: str = "text", each: int = 1500) -> tuple[list[str], list[str]]:
+    """About ``each`` whole documents with label 1 and with label 0, by ``marks`` (``doc_id``, ``label``).
+
+    Labels are drawn first.  So few go to every task that texts stay in place.
+    """
+    counts = {r["label"]: r["n"] for r in marks.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect() if r["label"] in (0, 1)}
+    drawn = marks.sampleBy("label", {k: min(1.0, each / n) for k, n in counts.items()}, seed=23)
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text IS NOT NULL")
+    rows = texts.join(F.broadcast(drawn.select("doc_id", "label")), "doc_id").collect()
+    return tuple(sorted(r["text"] for r in rows if r["label"] == k) for k in (1, 0))
 
 
 def toxicity_of(machine: Machine | None, text: Column) -> Column:

@@ -26,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that aren't like those labelled as poor."""
     measured = stored(docs.select("doc_id", quality.statistics("text").alias("statistics")), "statistics")
-    model = quality.fit(jobs.labelled(spark, measured, tables, "quality"))
+    model = quality.fit(measured.join(jobs.labels(spark, tables, "quality"), "doc_id"))
     return docs.where(quality.quality_of(model, quality.statistics("text")) >= 0.3)
 
 
