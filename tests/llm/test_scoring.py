@@ -82,3 +82,10 @@ def test_toxicity_finds_stretched_and_split_insults(spark, docs):
     scores = docs.select(toxicity.toxicity_of(machine, F.col("text")).alias("score")).collect()
     assert len(scores) == 8 and all(0 <= r["score"] < 0.5 for r in scores)
     assert toxicity.fit([], clean) is None
+
+
+def test_toxicity_sample_holds_whole_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "bad text", "x"), (2, "good text", "x"), (3, None, "x"), (4, "unlabelled", "x")], "doc_id long, text string, label string")
+    marks = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (9, 0)], "doc_id long, label int")
+    assert toxicity.training_sample(docs, marks) == (["bad text"], ["good text"])
+    assert toxicity.training_sample(docs, marks.where("false")) == ([], [])
