@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aeriform.functions.calendar import utc_year
 from aeriform.operators.aggregate import averages_from_totals, measure_totals, sum_totals
 from aeriform.operators.clean import align_key, clean_readings, with_month
-from aeriform.operators.join import DEFAULT_LIMITS, JoinLimits, attach_devices
+from aeriform.operators.join import DEFAULT_LIMITS, JoinLimits, attach_devices, hot_keys
 from aeriform.schemas import DELIVERY_COLUMNS, MEASURES
 
 SILVER_COLUMNS = ("area",) + MEASURES + ("month",)
@@ -30,9 +30,19 @@ def silver_rows(
     devices: DataFrame,
     *,
     limits: JoinLimits = DEFAULT_LIMITS,
-    hot: Sequence | None = None,
+    hot: Sequence | Callable[[], Sequence] | None = None,
 ) -> DataFrame:
-    """Clean readings, attach each to its catalogue area, and narrow to silver columns."""
+    """Clean readings, attach each to its catalogue area, and narrow to silver columns.
+
+    Unless ``hot`` names them, hot devices are sought among the readings as
+    delivered, one column of them, so that deduplication runs only once.
+    """
+    if hot is None:
+        delivered = readings.select(F.col("device").alias("code"))
+
+        def hot() -> Sequence:
+            return hot_keys(delivered, "code", limits)
+
     return project_silver(attach_devices(clean_readings(readings), devices, ("area",), limits=limits, hot=hot))
 
 

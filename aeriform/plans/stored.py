@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from aeriform.operators import audit, quarantine
+from aeriform.operators import audit, compare, quarantine
 from aeriform.operators.aggregate import average_by, averages_from_totals, format_measures
 from aeriform.operators.clean import align_key, clean_readings as clean, dedupe, drop_delivery_columns
 from aeriform.operators.clean import drop_incomplete as complete_rows
@@ -121,6 +121,14 @@ def avg_by_area_year_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def gold_by_area_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the text report of means per area, year and month, beside gold, and return it."""
+    out = run_dir(spark, "gold-by-year")
+    means = avg_by_area_year_month(spark, folder)
+    write_table(format_measures(means, [f"avg_{m}" for m in MEASURES]), out)
+    return read_table(spark, out)
+
+
 def avg_by_type_month(spark: SparkSession, folder: str) -> DataFrame:
     """Means per device type and month, to compare sensor models."""
     return gold_from_readings(readings_table(spark, folder), devices_table(spark, folder), ("type",))
@@ -231,6 +239,16 @@ def area_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audit.area_month_coverage(devices_table(spark, folder), readings_table(spark, folder))
 
 
+def late_delivery_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area, year and month, the means known when the month ended beside those known now."""
+    return compare.late_delivery_revisions(readings_table(spark, folder), devices_table(spark, folder))
+
+
+def sensor_peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's monthly means beside those of the other devices in its area."""
+    return compare.sensor_peer_comparison(readings_table(spark, folder), devices_table(spark, folder))
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per layer of a run: bronze inputs, cleaned readings, silver and gold."""
     return audit.layer_row_counts(devices_table(spark, folder), readings_table(spark, folder))
@@ -244,4 +262,3 @@ def invalid_timestamp_lines(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_field_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fields devices send outside the reading schema, with record and file counts."""
     return quarantine.unknown_field_report(_table(spark, folder, "landing_lines"))
-

@@ -243,6 +243,53 @@ WHERE field NOT IN ('device', 'timestamp', 'CO2_level', 'humidity', 'temperature
 GROUP BY field
 """
 
+GOLD_BY_AREA_YEAR_MONTH = f"""
+SELECT area, year, month, {_fmt('avg_CO2_level')} AS avg_CO2_level, {_fmt('avg_humidity')} AS avg_humidity,
+       {_fmt('avg_temperature')} AS avg_temperature
+FROM ({MEANS_BY_AREA_YEAR_MONTH})
+"""
+
+LATE_DELIVERY_REVISIONS = f"""
+WITH c AS (
+  SELECT device, "timestamp", CO2_level, humidity, temperature,
+         min(received) <= last_day(CAST("timestamp" AT TIME ZONE 'UTC' AS DATE)) AS known
+  FROM readings WHERE "timestamp" IS NOT NULL
+  GROUP BY device, "timestamp", CO2_level, humidity, temperature
+)
+SELECT d.area, {_year('c."timestamp"')} AS year, {_month('c."timestamp"')} AS month,
+       count(*) FILTER (known) AS rows_at_close, count(*) AS rows_final,
+       avg(CAST(CO2_level AS DOUBLE)) FILTER (known) AS at_close_CO2_level,
+       avg(CAST(CO2_level AS DOUBLE)) AS final_CO2_level,
+       avg(CAST(humidity AS DOUBLE)) FILTER (known) AS at_close_humidity,
+       avg(CAST(humidity AS DOUBLE)) AS final_humidity,
+       avg(CAST(temperature AS DOUBLE)) FILTER (known) AS at_close_temperature,
+       avg(CAST(temperature AS DOUBLE)) AS final_temperature
+FROM c JOIN devices d ON c.device = d.code GROUP BY 1, 2, 3
+"""
+
+
+def _peer_means(x: str) -> str:
+    others = "(PARTITION BY area, year, month ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)"
+    return f"s_{x} / nullif(n_{x}, 0) AS own_{x}, sum(s_{x}) OVER {others} / nullif(sum(n_{x}) OVER {others}, 0) AS peers_{x}"
+
+
+SENSOR_PEER_COMPARISON = f"""
+WITH t AS (
+  SELECT d.code, d.area, {_year('c."timestamp"')} AS year, {_month('c."timestamp"')} AS month, count(*) AS readings,
+         count(*) FILTER (isfinite(CO2_level)) AS n_CO2_level,
+         sum(CAST(CO2_level AS DOUBLE)) FILTER (isfinite(CO2_level)) AS s_CO2_level,
+         count(*) FILTER (isfinite(humidity)) AS n_humidity,
+         sum(CAST(humidity AS DOUBLE)) FILTER (isfinite(humidity)) AS s_humidity,
+         count(*) FILTER (isfinite(temperature)) AS n_temperature,
+         sum(CAST(temperature AS DOUBLE)) FILTER (isfinite(temperature)) AS s_temperature
+  FROM ({DISTINCT_READINGS}) c
+  JOIN (SELECT DISTINCT code, area FROM devices WHERE area IS NOT NULL) d ON c.device = d.code
+  WHERE c."timestamp" IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT code, area, year, month, readings, {_peer_means('CO2_level')}, {_peer_means('humidity')}, {_peer_means('temperature')}
+FROM t
+"""
+
 #: SQL statement of each stored-table job, by query name.
 BY_QUERY = {
     "derive_month": READINGS_WITH_MONTH,
@@ -277,4 +324,7 @@ BY_QUERY = {
     "device_silence_gaps": DEVICE_SILENCE_GAPS,
     "area_month_coverage": AREA_MONTH_COVERAGE,
     "unknown_field_report": UNKNOWN_FIELD_REPORT,
+    "gold_by_area_year_month_formatted": GOLD_BY_AREA_YEAR_MONTH,
+    "late_delivery_revisions": LATE_DELIVERY_REVISIONS,
+    "sensor_peer_comparison": SENSOR_PEER_COMPARISON,
 }

@@ -1,8 +1,8 @@
 """Comparing result rows as multisets, with the tolerances a float mean needs.
 
 Null and NaN stay distinct, 0.0 equals -0.0, instants compare in UTC, and
-doubles agree to a relative 1e-9.  Report text of a mean may differ in its
-last digit where the mean sits on a rounding tie.
+doubles agree to a relative 1e-9.  Text, that of report numbers included,
+must be equal.
 """
 
 from __future__ import annotations
@@ -43,10 +43,8 @@ def _close(a, b) -> bool:
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, str) and isinstance(b, str) and a != b:
-        if _NUMBER_TEXT.match(a) and _NUMBER_TEXT.match(b):
-            return abs(float(a.replace(",", "")) - float(b.replace(",", ""))) <= 0.0011
-        return False
+    if isinstance(a, str) and isinstance(b, str):
+        return a == b
     return _canon(a) == _canon(b)
 
 

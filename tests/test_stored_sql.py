@@ -46,6 +46,9 @@ JOBS = {
     "area_label_variants": stored.area_label_variants,
     "device_silence_gaps": stored.device_silence_gaps,
     "area_month_coverage": stored.area_month_coverage,
+    "gold_by_area_year_month_formatted": stored.gold_by_area_year_month,
+    "late_delivery_revisions": stored.late_delivery_revisions,
+    "sensor_peer_comparison": stored.sensor_peer_comparison,
 }
 
 
