@@ -77,8 +77,9 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence."""
-    return packing.pack_documents(documents(spark, tables), read_tokenizer(tokenizer_file()), END_ID, SEQUENCE).drop("ids")
+    """Every piece of every document with its place in a training sequence and a checksum of the tokens there."""
+    packed = packing.pack_documents(documents(spark, tables), read_tokenizer(tokenizer_file()), END_ID, SEQUENCE, keep_ids=True)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,8 +21,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeriform.llm.common import stored, text_or_empty
 from aeriform.llm.tokens import encoder
@@ -131,11 +133,13 @@ def plan_sequences(counts: dict[int, int], size: int) -> list[Sequences]:
 def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int, size: int, doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
     """Every document's tokens with ``end_id``, cut only where they exceed ``size``.
 
-    One row for each piece; ``ids`` are little-endian unsigned 32-bit
-    integers, or null unless ``keep_ids``.  Null texts count as empty.
+    One row for each piece; ``ids`` is a zstandard frame of little-endian
+    unsigned 32-bit integers, or null unless ``keep_ids``.  Null texts count
+    as empty.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = zstandard.ZstdCompressor()
         for batch in batches:
             rows = []
             names = batch.column(0).to_pylist()
@@ -143,7 +147,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int, size: int,
                 tokens = np.append(tokens, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(tokens), size)):
                     data = tokens[start : start + size].tobytes()
-                    rows.append((doc, piece, start, len(data) // 4, zlib.crc32(data), data if keep_ids else None))
+                    rows.append((doc, piece, start, len(data) // 4, zlib.crc32(data), frames.compress(data) if keep_ids else None))
             columns = list(zip(*rows, strict=True)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECE_SCHEMA, strict=True)], schema=PIECE_SCHEMA)
 
@@ -202,9 +206,27 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
+@F.arrow_udf(T.BinaryType())
+def unpacked(frames: pa.Array) -> pa.Array:
+    """The bytes that zstandard frames hold."""
+    reader = zstandard.ZstdDecompressor()
+    return pa.array([None if f is None else reader.decompress(f) for f in frames.to_pylist()], pa.binary())
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, size: int = 4096, keep_ids: bool = False) -> DataFrame:
-    """Tokenize, cut and pack whole documents; one row for each piece with its place."""
-    return pack(stored(cut_documents(docs, tokenizer_json, end_id, size, keep_ids=keep_ids), "pieces"), size)
+    """Tokenize, cut and pack whole documents; one row for each piece with its place.
+
+    With ``keep_ids`` each piece has its tokens, little-endian unsigned
+    32-bit integers.  Places are found without them; a stored number of each
+    piece then brings both together, so tokens are shuffled once, compressed.
+    """
+    pieces = stored(cut_documents(docs, tokenizer_json, end_id, size, keep_ids=keep_ids).withColumn("number", F.monotonically_increasing_id()), "pieces")
+    placed = pack(pieces.drop("ids"), size)
+    if keep_ids:
+        placed = placed.join(pieces.select("number", "ids"), "number").withColumn("ids", unpacked("ids"))
+    else:
+        placed = placed.withColumn("ids", F.lit(None).cast("binary"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents' tokens, placed in as few training sequences as possible."""
-    return packing.pack_documents(docs, read_tokenizer(jobs.tokenizer_file()), jobs.END_ID, jobs.SEQUENCE).drop("ids")
+    return packing.pack_documents(docs, read_tokenizer(jobs.tokenizer_file()), jobs.END_ID, jobs.SEQUENCE, keep_ids=True)
 
 
 STAGES = [
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """All stages over the documents of a table folder; returns the packed pieces."""
+    """All stages over the documents of a table folder; returns the packed pieces with their tokens."""
     docs = jobs.documents(spark, tables)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables), name)
