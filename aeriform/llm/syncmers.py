@@ -1,12 +1,14 @@
-"""Document fingerprints from closed syncmers over words.
+"""Document fingerprints from closed syncmers over characters.
 
-A closed syncmer is a run of ``K`` words whose smallest word hash is that of
-its first or last word.  Whether a run is chosen depends on the run alone,
-not on its surroundings, so two documents that share a passage choose the
-same anchors in it and can be matched position by position.
+A closed syncmer is a run of ``K`` characters whose smallest hash, among
+those of all stretches of ``PART`` characters in it, is that of the first or
+last stretch.  Whether a run is chosen depends on the run alone, not on its
+surroundings, so two documents that share a passage choose the same anchors
+in it, at the same distances.
 
-A fingerprint keeps the smallest ``SKETCH`` anchor hashes, which estimates
-how much two documents have in common whatever their length.
+A fingerprint holds anchors with their positions and grows with the text:
+all anchors of texts of up to ``WHOLE`` characters, and of longer ones those
+whose smallest hash is in the lowest ``SHARE`` of all hashes.
 
 Everything is Spark's own functions.
 """
@@ -20,8 +22,11 @@ from pyspark.sql import functions as F
 
 from aeriform.llm.common import stored, text_or_empty
 
-K = 3
-SKETCH = 64
+PART, PARTS = 6, 11
+K = PART + PARTS - 1
+WHOLE, SHARE = 500, 1 / 64
+#: Hashes are signed 32-bit integers; those below this are the lowest share.
+LOW = int(-(2**31) + 2**32 * SHARE)
 
 
 def given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,51 +34,58 @@ def given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def runs(text: Column) -> Column:
-    """The hashes of each run of ``K`` words (of all words in a shorter text)."""
-    words = F.transform(F.filter(F.split(text, r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w))
-    last = lambda hashes: F.greatest(F.size(hashes) - K, F.lit(0)) + 1
-    return given(words, lambda hashes: F.transform(F.sequence(F.lit(1), last(hashes)), lambda i: F.slice(hashes, i, K)))
-
-
 def is_syncmer(run: Column) -> Column:
     return F.array_min(run) == F.least(run[0], F.element_at(run, -1))
 
 
-def anchors(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every anchor of every document: ``doc_id``, ``word`` (its position from 0) and ``anchor``."""
-    placed = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(runs(text_or_empty(text))).alias("word", "run"))
-    return placed.where(is_syncmer(F.col("run"))).select("doc_id", "word", F.xxhash64("run").alias("anchor"))
+def anchors(text: Column) -> Column:
+    """A text's anchors by position: structs of ``at`` (characters from 0), ``low`` and ``anchor`` (its hash).
+
+    ``low`` tells those that a longer text would keep too.  A text without
+    an anchor has the hash of the whole of it, and one without words has none.
+    """
+    parts = F.transform(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{PART}}}))"), F.lit(1)), lambda p: F.hash(p))
 
+    def chosen(hashes: Column) -> Column:
+        below = F.when(F.size(hashes) <= WHOLE - PART + 1, F.lit(2**31)).otherwise(F.lit(LOW))
+        # A run is chosen by its first or last part, so only runs that start or end with a low one are looked at.
+        ends = F.filter(F.transform(hashes, lambda h, i: F.when(h < below, i)), lambda i: i.isNotNull())
+        starts = F.array_sort(F.array_distinct(F.flatten(F.transform(ends, lambda i: F.array(i, i - (PARTS - 1))))))
+        inside = F.filter(starts, lambda i: (i >= 0) & (i <= F.size(hashes) - PARTS))
+        runs = F.transform(inside, lambda i: F.struct(i.alias("at"), F.slice(hashes, i + 1, PARTS).alias("run")))
+        kept = F.filter(runs, lambda r: is_syncmer(r["run"]))
+        return F.transform(kept, lambda r: F.struct(r["at"].alias("at"), (F.array_min(r["run"]) < LOW).alias("low"), F.hash(r["run"]).alias("anchor")))
 
-def sketch(text: Column) -> Column:
-    """The smallest anchor hashes of a text, ascending; 32 bits each.
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.lit(True).alias("low"), F.hash(text).alias("anchor")))
+    found = given(given(parts, chosen), lambda x: F.when(F.size(x) > 0, x).otherwise(whole))
+    return F.when(text.rlike(r"\S"), found).otherwise(F.slice(whole, 1, 0))
 
-    A text too short to hold an anchor has the hash of the whole of it, and
-    one without words has none.
-    """
-    chosen = F.transform(F.filter(runs(text), is_syncmer), lambda run: F.hash(run))
-    whole = F.when(text.rlike(r"\S"), F.array(F.hash(text))).otherwise(F.array().cast("array<int>"))
-    found = given(chosen, lambda hashes: F.when(F.size(hashes) > 0, hashes).otherwise(whole))
-    return F.slice(F.sort_array(F.array_distinct(found)), 1, SKETCH)
+
+def as_text(fingerprint: Column) -> Column:
+    """A fingerprint in base64: for each anchor its position and its hash, four bytes each."""
+    digits = lambda n: F.right(F.lpad(F.hex(n), F.lit(8), F.lit("0")), F.lit(8))
+    return F.base64(F.unhex(F.array_join(F.transform(fingerprint, lambda a: F.concat(digits(a["at"]), digits(a["anchor"]))), "")))
 
 
-def as_text(sketch: Column) -> Column:
-    """A fingerprint: eight hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lower(F.right(F.lpad(F.hex(h), F.lit(8), F.lit("0")), F.lit(8)))), "")
+def placed(fingerprint: Column) -> Column:
+    """A hash for each anchor together with the one before it and the distance between both."""
+    before = lambda i: F.get(fingerprint, i - 1)
+    return F.array_distinct(F.transform(fingerprint, lambda a, i: F.xxhash64(a["anchor"], before(i)["anchor"], a["at"] - F.coalesce(before(i)["at"], F.lit(0)))))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two texts have in common, from 0 to 1.
+    """Share of anchors that two texts have in common at the same distances, from 0 to 1.
 
-    The smallest hashes of both together are a sample of all their anchors;
-    those in both sketches are the shared ones.  Twice the shared anchors are
-    set against the anchors of both, so that a text half of which was
-    replaced comes out near a half.  Two texts without words are alike.
+    Twice the shared anchors are set against the anchors of both, so that a
+    text half of which was replaced comes out near a half.  If one text keeps
+    only its low anchors, so does the other.  Two texts without words are alike.
     """
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    shared = given(smallest, lambda sample: F.struct(F.size(sample).alias("n"), F.size(F.array_intersect(F.array_intersect(sample, a), b)).alias("both")))
-    return given(shared, lambda s: F.when(s["n"] == 0, F.lit(1.0)).otherwise(2.0 * s["both"] / (s["n"] + s["both"])))
+    every = F.exists(a, lambda x: ~x["low"]) & F.exists(b, lambda x: ~x["low"])
+    alike = lambda own: F.when(every, own).otherwise(F.filter(own, lambda x: x["low"]))
+    both = F.struct(alike(a).alias("a"), alike(b).alias("b"))
+    sets = given(both, lambda s: F.struct(placed(s["a"]).alias("a"), placed(s["b"]).alias("b")))
+    total = lambda s: F.size(s["a"]) + F.size(s["b"])
+    return given(sets, lambda s: F.when(total(s) > 0, 2.0 * F.size(F.array_intersect(s["a"], s["b"])) / total(s)).otherwise((F.size(a) == F.size(b)).cast("double")))
 
 
 def following(ids: DataFrame) -> DataFrame:
@@ -94,14 +106,14 @@ def half_replaced(docs: DataFrame) -> DataFrame:
     """Fingerprints of documents before and after their second half is replaced by another's first.
 
     The other document is the one with the next smaller id.  Returns
-    ``doc_id``, ``n_chars``, ``edited_text``, the sketches of the document
+    ``doc_id``, ``n_chars``, ``edited_text``, the anchors of the document
     (``own``) and of its edited text (``edited``), and ``near_next``, its
     likeness to the other document.
 
     Texts are shuffled once, whole, and their first halves once more.
     """
     texts = docs.select(F.col("doc_id"), text_or_empty().alias("text"))
-    own = stored(texts.select("doc_id", F.length("text").alias("n_chars"), sketch(F.col("text")).alias("own")), "sketches")
+    own = stored(texts.select("doc_id", F.length("text").alias("n_chars"), anchors(F.col("text")).alias("own")), "anchors")
     pairs = following(own).join(own, "doc_id").alias("a").join(own.alias("b"), F.col("a.next_id") == F.col("b.doc_id"))
     near = likeness(F.col("a.own"), F.col("b.own")).alias("near_next")
     pairs = stored(pairs.select("a.doc_id", "a.next_id", F.floor(F.col("a.n_chars") / 2).cast("int").alias("half"), near), "pairs")
@@ -110,4 +122,4 @@ def half_replaced(docs: DataFrame) -> DataFrame:
     heads = heads.select("p.doc_id", "p.half", "p.near_next", F.left("t.text", F.col("p.half")).alias("head"))
     edited = texts.join(heads, "doc_id").join(own, "doc_id")
     edited = edited.withColumn("edited_text", F.concat(F.left("text", F.col("n_chars") - F.col("half")), F.col("head")))
-    return edited.select("doc_id", "n_chars", "edited_text", "own", sketch(F.col("edited_text")).alias("edited"), "near_next")
+    return edited.select("doc_id", "n_chars", "edited_text", "own", anchors(F.col("edited_text")).alias("edited"), "near_next")

@@ -88,14 +88,27 @@ def test_sizes_count_words_between_ascii_spaces(docs):
 
 def test_anchors_do_not_depend_on_their_surroundings(spark):
     passage = " ".join(f"p{i * 7 % 90}" for i in range(60))
-    table = spark.createDataFrame([(1, f"one two {passage} end"), (2, f"quite another start of it {passage}")], "doc_id long, text string")
-    found = defaultdict(set)
-    for r in syncmers.anchors(table).collect():
-        found[r["doc_id"]].add((r["word"] - {1: 2, 2: 5}[r["doc_id"]], r["anchor"]))
-    inside = lambda d: {(w, a) for w, a in found[d] if 0 <= w <= 57}
+    starts = {1: "one two ", 2: "quite another start of it "}
+    table = spark.createDataFrame([(1, f"{starts[1]}{passage} end"), (2, f"{starts[2]}{passage}")], "doc_id long, text string")
+    found = {r["doc_id"]: {(x["at"] - len(starts[r["doc_id"]]), x["anchor"]) for x in r["found"]} for r in table.select("doc_id", syncmers.anchors(F.col("text")).alias("found")).collect()}
+    inside = lambda d: {(at, a) for at, a in found[d] if 0 <= at <= len(passage) - syncmers.K}
     assert inside(1) == inside(2) and len(inside(1)) > 25
 
 
+def test_fingerprints_of_long_texts_show_small_edits_and_shared_passages(spark):
+    words = lambda name, n: [f"{name}{i * i % 99_991}" for i in range(n)]
+    long, other = words("a", 20_000), words("b", 20_000)
+    edited = long[:9000] + words("c", 100) + long[9100:]
+    sharing = other[:5000] + long[3000:3200] + other[5000:]
+    unspaced = "".join(words("d", 300))
+    rows = [("edited", " ".join(long), " ".join(edited)), ("sharing", " ".join(long), " ".join(sharing)), ("apart", " ".join(long), " ".join(other))]
+    rows += [("unspaced", unspaced, unspaced[:700] + "x" + unspaced[700:]), ("short", " ".join(long[:60]), " ".join(long[:30] + ["new"] + long[30:60])), ("grown", " ".join(long[:60]), " ".join(long[:120]))]
+    table = spark.createDataFrame(rows, "name string, a string, b string").select("name", syncmers.anchors(F.col("a")).alias("a"), syncmers.anchors(F.col("b")).alias("b"))
+    near = {r["name"]: r["near"] for r in table.select("name", syncmers.likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    assert 0.98 < near["edited"] < 1 and 0 < near["sharing"] < 0.05 and near["apart"] == 0
+    assert 0.7 < near["unspaced"] < 1 and 0.7 < near["short"] < 1 and 0 < near["grown"] < 1
+
+
 def test_half_replaced_fingerprints(docs):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     order = sorted(texts, reverse=True)
