@@ -31,9 +31,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    found = minhash.near_duplicates(docs)
-    return docs.join(found.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: that with the smallest id, null ids last.
+
+    Rows are told apart by a stored number of their own, since ids can be
+    null or repeated.
+    """
+    row = fresh_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    found = minhash.near_duplicates(numbered, doc_id=row).select(F.col("doc_id").alias(row), "class_id")
+    ranked = numbered.select(row, F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("rank")).join(found, row)
+    kept = ranked.groupBy("class_id").agg(F.min("rank").alias("least")).select(F.col("least")[row].alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

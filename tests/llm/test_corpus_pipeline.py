@@ -18,3 +18,11 @@ def test_packed_pieces_carry_the_tokens_of_every_row(spark, docs, tokenizer_json
     cut = Counter((r["start"], r["ids"]) for r in pieces if r["doc_id"] == 7)
     assert set(cut.values()) == {2}
     assert [t for _, ids in sorted(cut) for t in np.frombuffer(ids, "<u4").tolist()] == list(long[1:])
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    text = {name: " ".join(f"{name}{i}" for i in range(40)) for name in "abcd"}
+    rows = [(1, text["a"]), (1, text["a"]), (None, text["b"]), (None, text["b"]), (2, text["c"]), (3, text["c"] + " end"), (3, text["d"]), (None, text["a"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(map(tuple, corpus_pipeline.without_near_copies(spark, table, "").collect()))
+    assert found == Counter([(1, text["a"]), (None, text["b"]), (2, text["c"]), (3, text["d"])])
