@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used and inside whatever loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def fresh_name(df: DataFrame, stem: str) -> str:
     """A column name that ``df`` does not use yet (names compare without case)."""
     taken = {c.lower() for c in df.columns}

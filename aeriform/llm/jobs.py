@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeriform.llm import embeddings, langid, minhash, mixing, packing, quality, syncmers, tokenstore, toxicity, warc
+from aeriform.llm import embeddings, langid, lines, minhash, mixing, packing, quality, syncmers, tokenstore, toxicity, warc
 from aeriform.llm.common import small_batches, stored
 from aeriform.llm.tokens import read_tokenizer
 from aeriform.storage import run_dir
@@ -120,3 +120,9 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of near copies, of which the smallest id is kept."""
     found = minhash.near_duplicates(documents(spark, tables))
     return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines every document loses because an earlier one holds them, and a digest of the text that stays."""
+    found = lines.without_repeated_lines(documents(spark, tables).select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

@@ -15,12 +15,10 @@ Everything is Spark's own functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeriform.llm.common import stored, text_or_empty
+from aeriform.llm.common import given, stored, text_or_empty
 
 PART, PARTS = 6, 11
 K = PART + PARTS - 1
@@ -29,11 +27,6 @@ WHOLE, SHARE = 500, 1 / 64
 LOW = int(-(2**31) + 2**32 * SHARE)
 
 
-def given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used and inside whatever loop."""
-    return F.transform(F.array(value), use)[0]
-
-
 def is_syncmer(run: Column) -> Column:
     return F.array_min(run) == F.least(run[0], F.element_at(run, -1))
 
