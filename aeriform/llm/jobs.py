@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeriform.llm import embeddings, langid, lines, minhash, mixing, packing, quality, syncmers, tokenstore, toxicity, warc
+from aeriform.llm import embeddings, langid, lines, minhash, mixing, packing, quality, syncmers, tokenstore, toxicity, warc, whitening
 from aeriform.llm.common import small_batches, stored
 from aeriform.llm.tokens import read_tokenizer
 from aeriform.storage import run_dir
@@ -126,3 +126,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     """How many lines every document loses because an earlier one holds them, and a digest of the text that stays."""
     found = lines.without_repeated_lines(documents(spark, tables).select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's place along the principal components of all, in standard deviations."""
+    return whitening.whitened(spark.read.parquet(f"{tables}/embeddings.parquet"))
