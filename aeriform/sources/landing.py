@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeriform.functions.records import ISO_FORMAT
-from aeriform.schemas import READINGS, READINGS_LANDED
+from aeriform.functions.records import ISO_FORMAT, is_blank, json_records
+from aeriform.schemas import READINGS
 
 #: Files the landing zone scan picks up below its root.
 LANDING_GLOB = "received=*/*.json"
+#: Landing files as text: the folder name adds ``received``.
+LANDED_LINES = "value string, received date"
 
 
 #: How landing files are parsed.  Zone-less timestamps are UTC instants,
@@ -27,8 +29,24 @@ JSON_OPTIONS = {
 }
 
 
-def _json_reader(spark: SparkSession, schema):
-    return spark.read.schema(schema).options(**JSON_OPTIONS)
+#: A line that can only hold one flat object: no brace but its first and last.
+_FLAT_OBJECT = r"^\s*\{[^{}]*\}\s*$"
+
+
+def parse_readings(lines: DataFrame) -> DataFrame:
+    """Readings from delivered lines (column ``value``), followed by the other columns of ``lines``.
+
+    Most lines are seen to hold a single object at a glance.  Only the others
+    are checked as a whole, because Spark's JSON functions pass over text that
+    follows a line's first value.
+    """
+    line = F.col("value")
+    broken = F.array(F.lit(None).cast("string"))
+    records = F.when(line.rlike(_FLAT_OBJECT), F.array(line)).otherwise(F.coalesce(json_records(line), broken))
+    readings = F.transform(records, lambda r: F.from_json(r, READINGS, JSON_OPTIONS))
+    others = [c for c in lines.columns if c != "value"]
+    found = lines.where(~is_blank(line)).select(F.inline(readings), *others)
+    return found.select(*READINGS.fieldNames(), *others)
 
 
 def read_readings(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -39,9 +57,10 @@ def read_readings(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     ones are null.  Timestamps are ISO-8601 text (no zone means UTC) or
     integer epoch seconds; measures are narrowed to 32-bit floats, a quoted
     number is null but ``"NaN"`` is NaN.  An unparsable field nulls only
-    itself, and a line that is not JSON gives one all-null row.
+    itself, and a line that is not JSON as a whole gives one all-null row,
+    even if it begins with a valid object.
     """
-    return _json_reader(spark, READINGS).json([paths] if isinstance(paths, str) else list(paths))
+    return parse_readings(spark.read.schema("value string").text([paths] if isinstance(paths, str) else list(paths)))
 
 
 def read_landing_zone(
@@ -59,7 +78,8 @@ def read_landing_zone(
     read: the bounds become partition filters, so other folders are pruned
     before any file is opened.
     """
-    df = _json_reader(spark, READINGS_LANDED).option("basePath", root).json(f"{root.rstrip('/')}/{LANDING_GLOB}")
+    lines = spark.read.schema(LANDED_LINES).option("basePath", root).text(f"{root.rstrip('/')}/{LANDING_GLOB}")
+    df = parse_readings(lines)
     if received_from is not None:
         df = df.where(F.col("received") >= F.lit(received_from).cast("date"))
     if received_to is not None:

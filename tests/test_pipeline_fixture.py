@@ -58,7 +58,7 @@ def test_no_landing_file_is_an_error(spark, scratch):
         read_landing_zone(spark, os.path.join(scratch, "empty")).count()
 
 
-def test_landing_scan_is_one_json_scan_with_received(spark, scratch):
+def test_landing_scan_is_one_scan_with_received(spark, scratch):
     _, landing = make_fixture(scratch)
     write_day(landing, "2021-04-01", ['{"device":"skip"}'], name="_hidden.json")
     write_day(landing, "2021-04-01", ['{"device":"skip"}'], name="notes.txt")
@@ -67,7 +67,7 @@ def test_landing_scan_is_one_json_scan_with_received(spark, scratch):
     assert df.where("device = 'skip'").count() == 0
     assert df.count() == 12
     plan = plan_text(df, "simple")
-    assert plan.count("FileScan json") == 1
+    assert plan.count("FileScan") == plan.count("FileScan text") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

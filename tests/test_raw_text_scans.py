@@ -130,3 +130,31 @@ def test_union_keeps_both_batches_whole(spark, data_root, scratch):
     assert both.count() == len(readings) + len(scanned)
     expected = [tuple(r) for r in first.collect()] + scanned
     assert_same_rows(both.collect(), expected)
+
+
+def test_a_line_with_more_than_its_json_value_is_one_null_row(spark, scratch):
+    """Deliberately damaged lines, made up for this test, beside sound ones with braces in text."""
+    good = '{"device": "SN-1", "CO2_level": 400.5}'
+    lines = [
+        good + good,
+        good + " xyz",
+        "[" + good + "] x",
+        good[:-1],
+        '{"device": "SN-2", "note": "a } brace { or two", "humidity": 40}',
+        '{"device": "SN-3", "extra": {"fw": 2}}',
+        "[" + good + ", " + good + "]",
+        "[]",
+        "\t",
+        "  ",
+        "",
+        "  " + good + " ",
+    ]
+    folder = os.path.join(scratch, "landing", "received=2023-05-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write("\n".join(lines))
+    nothing, sound = (None,) * 5, ("SN-1", None, 400.5, None, None)
+    expected = [nothing] * 5 + [("SN-2", None, None, 40.0, None), ("SN-3", None, None, None, None)] + [sound] * 3
+    assert_same_rows(read_readings(spark, folder).collect(), expected)
+    assert read_landing_zone(spark, os.path.join(scratch, "landing")).where("device IS NULL").count() == 5
+    assert broken_json_lines(read_landing_lines(spark, os.path.join(scratch, "landing"))).count() == 5
