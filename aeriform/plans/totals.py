@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aeriform.operators.aggregate import average_columns, averages_from_totals, format_measures
 from aeriform.operators.silver import totals_by
 from aeriform.plans.seen import first_seen
-from aeriform.schemas import TOTALS_MEASURES
-from aeriform.sources.tables import write_table
+from aeriform.schemas import GOLD, TOTALS_MEASURES
+from aeriform.sources.tables import read_table, write_table
 from aeriform.storage import list_names, path_exists
 
 KEYS = ("area", "month")
@@ -100,10 +101,25 @@ def upsert_batch(
     return read_totals(spark, store)
 
 
+def refresh_gold(
+    spark: SparkSession, batch: DataFrame, batch_id: str, devices: DataFrame, store: str, gold_path: str
+) -> DataFrame:
+    """Add one batch to the totals and rewrite gold, the text report, from them.
+
+    Costs one delivery and a table of one row per area and month: neither
+    silver nor earlier deliveries' readings of other months are read.  After
+    a stop, apply the same batch again.
+    """
+    totals = upsert_batch(spark, batch, batch_id, devices, store)
+    gold = format_measures(averages_from_totals(totals, KEYS), average_columns())
+    write_table(gold, gold_path)
+    return read_table(spark, gold_path, GOLD)
+
+
 def _merge(previous: DataFrame, delta: DataFrame) -> DataFrame:
     """Add two totals tables group by group; a group in either one is kept."""
     both = previous.unionByName(delta)
     return both.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in _VALUE_COLUMNS]).select(*TOTALS.fieldNames())
 
 
-__all__ = ["KEYS", "TOTALS", "read_totals", "upsert_batch"]
+__all__ = ["KEYS", "TOTALS", "read_totals", "refresh_gold", "upsert_batch"]

@@ -7,6 +7,7 @@ import pytest
 from aeriform.plans.layers import LayerPaths, run_pipeline
 from aeriform.schemas import DEVICES, READINGS_LANDED, SILVER
 from aeriform.sources import read_devices, read_landing_zone, read_table
+from aeriform.sources.versions import read_version
 from aeriform.operators import clean_readings
 from tests.frames import assert_same_rows
 from tests.landing_fixture import EXPECTED_GOLD, make_fixture, write_day
@@ -24,20 +25,21 @@ def test_raw_files_to_gold(spark, scratch):
     assert read_table(spark, paths.silver, SILVER).count() == 9
     assert gold.columns == ["area", "month", "avg_CO2_level", "avg_humidity", "avg_temperature"]
     assert_same_rows(gold.collect(), EXPECTED_GOLD)
-    assert read_table(spark, paths.bronze_devices, DEVICES).count() == 7
+    assert read_version(spark, paths.bronze_devices, DEVICES).count() == 7
 
     # A rerun replaces every layer with the same rows.
     layers = {
-        path: read_table(spark, path, schema).collect()
-        for path, schema in (
-            (paths.bronze_devices, DEVICES),
-            (paths.bronze_readings, READINGS_LANDED),
-            (paths.silver, SILVER),
+        path: read(spark, path, schema).collect()
+        for path, schema, read in (
+            (paths.bronze_devices, DEVICES, read_version),
+            (paths.bronze_readings, READINGS_LANDED, read_table),
+            (paths.silver, SILVER, read_table),
         )
     }
     again = run_pipeline(spark, devices, landing, out)
     assert_same_rows(again.collect(), EXPECTED_GOLD)
-    for path, schema in ((paths.bronze_devices, DEVICES), (paths.bronze_readings, READINGS_LANDED), (paths.silver, SILVER)):
+    assert_same_rows(read_version(spark, paths.bronze_devices, DEVICES).collect(), layers[paths.bronze_devices])
+    for path, schema in ((paths.bronze_readings, READINGS_LANDED), (paths.silver, SILVER)):
         assert_same_rows(read_table(spark, path, schema).collect(), layers[path])
 
 
