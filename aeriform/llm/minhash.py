@@ -12,8 +12,10 @@ the smaller counts over that of the larger ones).
    frequent as their bags overlap.  Only points early enough to matter are
    made, so a signature costs little more than reading the text.
 3. Signatures are cut into bands.  Classes that share a band are compared
-   with the smallest id among them, and all pairs of a band that this
-   leaves in different groups after that.  Comparing is exact, on the bags.
+   with the smallest id among them, and those of a band that this leaves in
+   different groups with each other after that, in blocks that return only
+   pairs.  A pair whose signatures agree in too few registers is dropped; the
+   others are compared exactly, on the bags.
 4. Links make groups, and the smallest id of each is kept.
 
 Null texts count as empty.  Texts without a word form one class; those of
@@ -38,7 +40,13 @@ from aeriform.llm.components import components
 WORDS, SIMILARITY = 5, 0.8
 #: 25 bands of 5 registers find a pair of similarity 0.8 but for 5 in 100,000.
 BANDS, ROWS = 25, 5
+#: Registers of 125 that near copies share at least: at a similarity of 0.8 all but 1 in 100,000 pairs do.
+AGREE = 80
+#: The same for the longer signatures of classes in crowded bands, which tell similarities apart more finely.
+FINE, AGREE_FINE = 1024, 765
 SPLIT_CHARS = 1_000_000
+#: Classes of a band that one task compares with as many others.
+BLOCK = 1024
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -126,9 +134,10 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, count: np.ndarray, n: int
     return result
 
 
-def band_keys(texts: list[str]) -> list[list[int]]:
-    """A 64-bit key for each band of each text's signature; none for a text without words."""
+def sketches(texts: list[str]) -> tuple[list[list[int]], list[bytes]]:
+    """A 64-bit key for each band of each text's signature, and a byte of each register; nothing for a text without words."""
     keys: list[list[int]] = []
+    marks: list[bytes] = []
     for a, b in runs_of(texts, SPLIT_CHARS):
         owner, shingle, count = shingle_bags(texts[a:b])
         signature = signatures(owner, shingle, count, b - a).reshape(b - a, BANDS, ROWS)
@@ -137,13 +146,73 @@ def band_keys(texts: list[str]) -> list[list[int]]:
             key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, r])
         present = np.bincount(owner, minlength=b - a) > 0
         keys += [row if there else [] for row, there in zip(key.view(np.int64).tolist(), present, strict=True)]
-    return keys
+        marks += [row.tobytes() for row in signature.reshape(b - a, -1).astype(np.uint8)]
+    return keys, marks
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def bands(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+@F.arrow_udf(T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("marks", T.BinaryType())]))
+def sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in texts:
-        yield pa.array(band_keys(batch.to_pylist()), pa.list_(pa.int64()))
+        keys, marks = sketches(batch.to_pylist())
+        yield pa.StructArray.from_arrays([pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["bands", "marks"])
+
+
+@F.arrow_udf(T.BinaryType())
+def fine_sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A byte of each register of each text's longer signature."""
+    for batch in texts:
+        found, every = [], batch.to_pylist()
+        for a, b in runs_of(every, SPLIT_CHARS):
+            found += [row.tobytes() for row in signatures(*shingle_bags(every[a:b]), b - a, FINE).astype(np.uint8)]
+        yield pa.array(found, pa.binary())
+
+
+def registers(marks: pa.Array, n: int = BANDS * ROWS) -> np.ndarray:
+    return np.frombuffer(b"".join(marks.to_pylist()), np.uint8).reshape(-1, n)
+
+
+@F.arrow_udf(T.IntegerType())
+def agreeing(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Registers in which two signatures agree."""
+    return pa.array((registers(left) == registers(right)).sum(axis=1), pa.int32())
+
+
+def meet_blocks(table: pa.Table) -> pa.Table:
+    """Pairs of different groups, within a band's two blocks, whose signatures agree in enough registers."""
+    table = table.sort_by([("band", "ascending"), ("low", "ascending"), ("high", "ascending")])
+    band, low, high, block, ids, group = (table[c].to_numpy() for c in ("band", "low", "high", "block", "id", "group"))
+    marks, fine = registers(table["marks"]), registers(table["fine"], FINE)
+    cuts = np.flatnonzero((np.diff(band) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+    pairs = [np.zeros((0, 2), np.int64)]
+    for rows in np.split(np.arange(len(ids)), cuts):
+        left, right = rows[block[rows] == low[rows[0]]], rows[block[rows] == high[rows[0]]]
+        same = np.zeros((len(left), len(right)), np.uint8)
+        for a, b in zip(marks[left].T, marks[right].T):
+            same += a[:, None] == b
+        i, j = np.nonzero((same >= AGREE) & (group[left][:, None] != group[right]))
+        for k in range(0, len(i), 1 << 14):
+            x, y = left[i[k : k + (1 << 14)]], right[j[k : k + (1 << 14)]]
+            near = (fine[x] == fine[y]).sum(axis=1) >= AGREE_FINE
+            pairs.append(np.sort(np.stack([ids[x[near]], ids[y[near]]], axis=1), axis=1))
+    found = np.unique(np.concatenate(pairs), axis=0)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def pairs_between_groups(placed: DataFrame) -> DataFrame:
+    """Likely near copies among ids that share a band and lie in different groups.
+
+    ``placed`` has ``band``, ``id``, ``group``, ``marks`` and ``fine``.  Small bands
+    share tasks; a large one is cut into blocks, every two of which meet in a
+    task of their own.
+    """
+    sizes = placed.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    cut = placed.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    cut = cut.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    cut = cut.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    shards = max(1, placed.count() // BLOCK)
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(shards))).otherwise(F.xxhash64("band", "low", "high"))
+    met = cut.withColumn("task", task).groupBy("task").applyInArrow(meet_blocks, "a long, b long")
+    return met.distinct()
 
 
 def overlap(left: list[str], right: list[str]) -> np.ndarray:
@@ -165,6 +234,13 @@ def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(found) if found else np.zeros(0), pa.float64())
 
 
+def likely(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` (a, b) whose signatures agree in enough registers."""
+    with_a = pairs.join(marks.select(F.col("id").alias("a"), F.col("marks").alias("marks_a")), "a")
+    with_both = with_a.join(marks.select(F.col("id").alias("b"), F.col("marks").alias("marks_b")), "b")
+    return with_both.where(agreeing("marks_a", "marks_b") >= AGREE).select("a", "b")
+
+
 def links_between(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) whose texts are near copies."""
     wanted = stored(pairs, "pairs")
@@ -187,23 +263,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     first = stored(member.where("id IS NOT NULL").groupBy("words").agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("n")), "classes")
     texts = named.join(first.select(F.col("class").alias("id")), "id", "left_semi")
 
-    banded = texts.select("id", F.explode(bands("text")).alias("band"))
-    buckets = stored(banded, "bands")
+    signed = stored(texts.select("id", sketch("text").alias("sketch")).select("id", "sketch.*"), "signatures")
+    marks = signed.select("id", "marks")
+    buckets = signed.select("id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     buckets = stored(buckets.join(stored(shared, "shared"), "band"), "buckets")
     to_least = buckets.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    links = links_between(to_least, texts)
+    links = links_between(likely(to_least, marks), texts)
     group = components(links)
 
     # What shares a band but is in another group still has to meet every member of it.
-    placed = buckets.join(group, "id", "left").select("id", "band", "least", F.coalesce("component", "id").alias("group"))
+    placed = buckets.join(group, "id", "left").select("id", "band", F.coalesce("component", "id").alias("group"))
     placed = stored(placed, "placed")
     split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    open_ = stored(placed.join(stored(split.select("band", "low"), "split"), "band"), "open")
-    apart = open_.where(F.col("group") != F.col("low")).select("band", F.col("id").alias("x"), F.col("group").alias("other"))
-    met = open_.join(apart, "band").where((F.col("group") != F.col("other")) & (F.col("id") != F.col("least")) & (F.col("x") != F.col("least")))
-    rest = met.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-    more = links_between(rest.join(to_least, ["a", "b"], "left_anti"), texts)
+    open_ = stored(placed.join(stored(split.select("band"), "split"), "band"), "open")
+    crowded = texts.join(open_.select("id").distinct(), "id", "left_semi").select("id", fine_sketch("text").alias("fine"))
+    open_ = stored(open_.join(marks, "id").join(stored(crowded, "fine"), "id"), "crowded")
+    more = links_between(pairs_between_groups(open_).join(to_least, ["a", "b"], "left_anti"), texts)
     final = components(links.union(more)).withColumnsRenamed({"id": "class", "component": "class_id"})
 
     classes = member.join(first.select("words", "class"), "words", "left")

@@ -59,6 +59,17 @@ def test_near_duplicates_match_comparing_all_pairs(spark, docs):
     assert found[999] == 998
 
 
+def test_texts_that_share_one_frequent_shingle_are_compared_in_blocks(spark, monkeypatch):
+    """Texts of which half is the same repeated words share many bands; only those alike in the rest are near copies."""
+    monkeypatch.setattr(minhash, "BLOCK", 16)
+    own = lambda k: " ".join(f"t{k}w{i}" for i in range(40))
+    rows = [(k, "so it goes on " * 20 + own(k // 2) + (" end" if k % 2 else "")) for k in range(120)]
+    found = {r["doc_id"]: r["class_id"] for r in minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    bags = {k: bag(t) for k, t in rows}
+    assert found == groups(range(120), [(a, b) for a in bags for b in bags if a < b and near(bags[a], bags[b])])
+    assert len(set(found.values())) == 60
+
+
 def test_signatures_estimate_weighted_overlap():
     left = " ".join(["a b c d e f"] * 40 + [f"x{i}" for i in range(200)])
     right = " ".join(["a b c d e f"] * 25 + [f"x{i}" for i in range(260)])
