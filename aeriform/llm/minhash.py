@@ -183,7 +183,7 @@ def meet_blocks(table: pa.Table) -> pa.Table:
     band, low, high, block, ids, group = (table[c].to_numpy() for c in ("band", "low", "high", "block", "id", "group"))
     marks, fine = registers(table["marks"]), registers(table["fine"], FINE)
     cuts = np.flatnonzero((np.diff(band) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
-    pairs = [np.zeros((0, 2), np.int64)]
+    pairs = [np.zeros((0, 3), np.int64)]
     for rows in np.split(np.arange(len(ids)), cuts):
         left, right = rows[block[rows] == low[rows[0]]], rows[block[rows] == high[rows[0]]]
         same = np.zeros((len(left), len(right)), np.uint8)
@@ -192,10 +192,12 @@ def meet_blocks(table: pa.Table) -> pa.Table:
         i, j = np.nonzero((same >= AGREE) & (group[left][:, None] != group[right]))
         for k in range(0, len(i), 1 << 14):
             x, y = left[i[k : k + (1 << 14)]], right[j[k : k + (1 << 14)]]
-            near = (fine[x] == fine[y]).sum(axis=1) >= AGREE_FINE
-            pairs.append(np.sort(np.stack([ids[x[near]], ids[y[near]]], axis=1), axis=1))
+            agree = (fine[x] == fine[y]).sum(axis=1)
+            near = agree >= AGREE_FINE
+            x, y = ids[x[near]], ids[y[near]]
+            pairs.append(np.stack([np.minimum(x, y), np.maximum(x, y), agree[near]], axis=1))
     found = np.unique(np.concatenate(pairs), axis=0)
-    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+    return pa.table({"a": found[:, 0], "b": found[:, 1], "agree": found[:, 2]})
 
 
 def pairs_between_groups(placed: DataFrame) -> DataFrame:
@@ -211,7 +213,7 @@ def pairs_between_groups(placed: DataFrame) -> DataFrame:
     cut = cut.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     shards = max(1, placed.count() // BLOCK)
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(shards))).otherwise(F.xxhash64("band", "low", "high"))
-    met = cut.withColumn("task", task).groupBy("task").applyInArrow(meet_blocks, "a long, b long")
+    met = cut.withColumn("task", task).groupBy("task").applyInArrow(meet_blocks, "a long, b long, agree long")
     return met.distinct()
 
 
@@ -279,7 +281,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     open_ = stored(placed.join(stored(split.select("band"), "split"), "band"), "open")
     crowded = texts.join(open_.select("id").distinct(), "id", "left_semi").select("id", fine_sketch("text").alias("fine"))
     open_ = stored(open_.join(marks, "id").join(stored(crowded, "fine"), "id"), "crowded")
-    more = links_between(pairs_between_groups(open_).join(to_least, ["a", "b"], "left_anti"), texts)
+    rest = stored(pairs_between_groups(open_).join(to_least, ["a", "b"], "left_anti"), "rest")
+
+    # Each id's likeliest partner first: in a large group, that joins most of those whom the rest would compare.
+    ends = rest.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("end"))
+    best = ends.groupBy("end").agg(F.max(F.struct("agree", "a", "b")).alias("pair")).select("pair.a", "pair.b").distinct()
+    links = links.union(links_between(best, texts))
+    group = components(links)
+    at = lambda end: group.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
+    apart = rest.join(at("a"), "a", "left").join(at("b"), "b", "left").where(~F.coalesce("of_a", "a").eqNullSafe(F.coalesce("of_b", "b")))
+    more = links_between(apart.select("a", "b").join(best, ["a", "b"], "left_anti"), texts)
     final = components(links.union(more)).withColumnsRenamed({"id": "class", "component": "class_id"})
 
     classes = member.join(first.select("words", "class"), "words", "left")

@@ -233,7 +233,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     head = F.instr("block", END)
     payload = F.when(field("WARC-Type") == "response", F.substr("block", head + len(END)))
     records = records.withColumns({"payload": payload, "http": F.left("block", head + 1)})
-    page = lambda name: F.regexp_extract(field(name), r"page:(\d+)>", 1).try_cast("long")
+    page = lambda name: F.regexp_extract(field(name), r"page:(-?\d+)>", 1).try_cast("long")
     return records.select(
         page("WARC-Record-ID").alias("page_id"),
         field("WARC-Target-URI").alias("url"),

@@ -42,6 +42,13 @@ def test_archive_is_read_alike_in_small_splits(spark, scratch):
     assert len(whole) == 300
 
 
+def test_archive_keeps_negative_ids(spark, scratch):
+    pages = spark.createDataFrame([(-7, "u", "same text"), (3, "u", "same text")], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{scratch}/archive")
+    found = {r["page_id"]: (r["record_type"], r["refers_to"]) for r in warc.read_pages(spark, f"{scratch}/archive").collect()}
+    assert found == {-7: ("response", None), 3: ("revisit", -7)}
+
+
 def test_archive_of_nothing(spark, scratch):
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/archive")
     assert warc.read_pages(spark, f"{scratch}/archive").count() == 0
