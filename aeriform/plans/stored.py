@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from aeriform.operators import audit, compare, quarantine
+from aeriform.operators import audit, compare, quarantine, series
 from aeriform.operators.aggregate import average_by, averages_from_totals, format_measures
 from aeriform.operators.clean import align_key, clean_readings as clean, dedupe, drop_delivery_columns
 from aeriform.operators.clean import drop_incomplete as complete_rows
@@ -249,6 +249,11 @@ def sensor_peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return compare.sensor_peer_comparison(readings_table(spark, folder), devices_table(spark, folder))
 
 
+def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which a device keeps reporting one unchanged value of a measure."""
+    return series.stuck_sensors(readings_table(spark, folder))
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per layer of a run: bronze inputs, cleaned readings, silver and gold."""
     return audit.layer_row_counts(devices_table(spark, folder), readings_table(spark, folder))

@@ -291,6 +291,24 @@ FROM t
 """
 
 #: SQL statement of each stored-table job, by query name.
+STUCK_SENSORS = """
+WITH vals AS (
+  SELECT DISTINCT device, 'CO2_level' AS measure, "timestamp" AS ts, CO2_level + 0.0::FLOAT AS value FROM readings
+  UNION SELECT DISTINCT device, 'humidity', "timestamp", humidity + 0.0::FLOAT FROM readings
+  UNION SELECT DISTINCT device, 'temperature', "timestamp", temperature + 0.0::FLOAT FROM readings
+), times AS (
+  SELECT device, measure, ts, min(value) AS value, count(*) = 1 AS single FROM vals
+  WHERE device IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+), marked AS (
+  SELECT *, coalesce(single AND lag(single) OVER w AND value = lag(value) OVER w, false) AS same
+  FROM times WINDOW w AS (PARTITION BY device, measure ORDER BY ts)
+), runs AS (
+  SELECT *, count(*) FILTER (NOT same) OVER (PARTITION BY device, measure ORDER BY ts) AS run FROM marked
+)
+SELECT device, measure, min(ts) AS started_at, max(ts) AS ended_at, min(value) AS value, count(*) AS times
+FROM runs GROUP BY device, measure, run HAVING count(*) > 1
+"""
+
 BY_QUERY = {
     "derive_month": READINGS_WITH_MONTH,
     "align_join_key": READINGS_KEYED_BY_CODE,
@@ -327,4 +345,5 @@ BY_QUERY = {
     "gold_by_area_year_month_formatted": GOLD_BY_AREA_YEAR_MONTH,
     "late_delivery_revisions": LATE_DELIVERY_REVISIONS,
     "sensor_peer_comparison": SENSOR_PEER_COMPARISON,
+    "stuck_sensors": STUCK_SENSORS,
 }

@@ -49,6 +49,7 @@ JOBS = {
     "gold_by_area_year_month_formatted": stored.gold_by_area_year_month,
     "late_delivery_revisions": stored.late_delivery_revisions,
     "sensor_peer_comparison": stored.sensor_peer_comparison,
+    "stuck_sensors": stored.stuck_sensors,
 }
 
 
