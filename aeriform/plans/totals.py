@@ -43,21 +43,25 @@ TOTALS = T.StructType(
 _VALUE_COLUMNS = [f.name for f in TOTALS.fields if f.name not in KEYS]
 
 
-def _snapshots(spark: SparkSession, store: str) -> list[str]:
-    names = [n for n in list_names(spark, f"{store}/totals") if n.startswith("batch=")]
-    return sorted(n.split("=", 1)[1] for n in names)
+def committed(spark: SparkSession, table: str, batch_id: str) -> bool:
+    """Whether the snapshot of ``table`` after a batch is complete."""
+    return path_exists(spark, f"{table}/batch={batch_id}/_SUCCESS")
 
 
-def _committed(spark: SparkSession, store: str, batch_id: str) -> bool:
-    return path_exists(spark, f"{store}/totals/batch={batch_id}/_SUCCESS")
+def latest(spark: SparkSession, table: str) -> str | None:
+    """The newest batch with a complete snapshot."""
+    names = sorted((n.split("=", 1)[1] for n in list_names(spark, table) if n.startswith("batch=")), reverse=True)
+    return next((n for n in names if committed(spark, table, n)), None)
 
 
-def _latest(spark: SparkSession, store: str) -> str | None:
-    """The newest committed snapshot."""
-    for b in reversed(_snapshots(spark, store)):
-        if _committed(spark, store, b):
-            return b
-    return None
+def is_new(spark: SparkSession, table: str, batch_id: str) -> bool:
+    """Whether a batch is still to be applied; one that comes before an applied batch is an error."""
+    if committed(spark, table, batch_id):
+        return False
+    last = latest(spark, table)
+    if last is not None and batch_id < last:
+        raise ValueError(f"batch {batch_id!r} comes before {last!r}, which is already counted")
+    return True
 
 
 def _snapshot(spark: SparkSession, store: str, batch_id: str | None) -> DataFrame:
@@ -69,7 +73,7 @@ def _snapshot(spark: SparkSession, store: str, batch_id: str | None) -> DataFram
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """The totals table after the last committed batch (empty before the first)."""
     store = store.rstrip("/")
-    return _snapshot(spark, store, _latest(spark, store))
+    return _snapshot(spark, store, latest(spark, f"{store}/totals"))
 
 
 def upsert_batch(
@@ -88,14 +92,11 @@ def upsert_batch(
     that sorts before one already counted is an error.
     """
     store = store.rstrip("/")
-    if _committed(spark, store, batch_id):
+    if not is_new(spark, f"{store}/totals", batch_id):
         return read_totals(spark, store)
-    latest = _latest(spark, store)
-    if latest is not None and batch_id < latest:
-        raise ValueError(f"batch {batch_id!r} comes before {latest!r}, which is already counted")
     added = first_seen(spark, batch, f"{store}/seen", batch_id)
     delta = totals_by(added, devices, ("area",), distinct=True).withColumnRenamed("rows", "silver_rows")
-    previous = _snapshot(spark, store, latest)
+    previous = read_totals(spark, store)
     merged = _merge(previous, delta.select(*TOTALS.fieldNames()))
     write_table(merged, f"{store}/totals/batch={batch_id}")
     return read_totals(spark, store)
