@@ -258,3 +258,27 @@ __all__ = [
     "retransmission_summary",
     "unknown_device_readings",
 ]
+
+
+def delivery_outcomes(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """What became of each delivered file's rows; the four outcomes add up to ``rows``.
+
+    ``unreadable`` rows carry nothing.  Of all rows that carry one reading,
+    that in the earliest received file (then the smallest name) is its first
+    delivery and the others are ``repeats``.  First deliveries are ``used``,
+    or come from an ``unknown_device``.
+    """
+    file = ["received", "source_file"]
+    empty = F.lit(True)
+    for c in READING_KEY:
+        empty = empty & F.col(c).isNull()
+    # Copies of a reading are reduced to its first delivery before they are shuffled.
+    first = readings.where(~empty).groupBy(*READING_KEY).agg(F.min(F.struct(*file)).alias("file")).select("device", "file.*")
+    known = join_checked(first, _codes(devices), F.col("device") == F.col("code"), "left").groupBy(*file)
+    known = known.agg(F.count(F.lit(1)).alias("first"), F.count("code").alias("used"))
+    rows = readings.groupBy(*file).agg(F.count(F.lit(1)).alias("rows"), F.count_if(empty).alias("unreadable"))
+    none = F.lit(0).cast("long")
+    first, used = F.coalesce("first", none), F.coalesce("used", none)
+    return rows.join(known, file, "left").select(
+        *file, "rows", "unreadable", (F.col("rows") - F.col("unreadable") - first).alias("repeats"), (first - used).alias("unknown_device"), used.alias("used")
+    )

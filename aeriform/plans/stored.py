@@ -254,6 +254,11 @@ def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return series.stuck_sensors(readings_table(spark, folder))
 
 
+def delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered row accounted for, file by file: used, repeated, from an unknown device or unreadable."""
+    return audit.delivery_outcomes(readings_table(spark, folder), devices_table(spark, folder))
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per layer of a run: bronze inputs, cleaned readings, silver and gold."""
     return audit.layer_row_counts(devices_table(spark, folder), readings_table(spark, folder))

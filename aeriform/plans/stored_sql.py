@@ -309,6 +309,20 @@ SELECT device, measure, min(ts) AS started_at, max(ts) AS ended_at, min(value) A
 FROM runs GROUP BY device, measure, run HAVING count(*) > 1
 """
 
+DELIVERY_OUTCOMES = """
+WITH marked AS (
+  SELECT *, coalesce(device, "timestamp"::VARCHAR, CO2_level::VARCHAR, humidity::VARCHAR, temperature::VARCHAR) IS NULL AS nothing,
+         row_number() OVER (PARTITION BY device, "timestamp", CO2_level, humidity, temperature ORDER BY received, source_file) = 1 AS first,
+         device IS NOT NULL AND device IN (SELECT code FROM devices WHERE code IS NOT NULL) AS known
+  FROM readings
+)
+SELECT received, source_file, count(*) AS rows, count(*) FILTER (nothing) AS unreadable,
+       count(*) FILTER (NOT nothing AND NOT first) AS repeats,
+       count(*) FILTER (NOT nothing AND first AND NOT known) AS unknown_device,
+       count(*) FILTER (NOT nothing AND first AND known) AS used
+FROM marked GROUP BY received, source_file
+"""
+
 BY_QUERY = {
     "derive_month": READINGS_WITH_MONTH,
     "align_join_key": READINGS_KEYED_BY_CODE,
@@ -346,4 +360,5 @@ BY_QUERY = {
     "late_delivery_revisions": LATE_DELIVERY_REVISIONS,
     "sensor_peer_comparison": SENSOR_PEER_COMPARISON,
     "stuck_sensors": STUCK_SENSORS,
+    "delivery_outcomes": DELIVERY_OUTCOMES,
 }

@@ -50,6 +50,7 @@ JOBS = {
     "late_delivery_revisions": stored.late_delivery_revisions,
     "sensor_peer_comparison": stored.sensor_peer_comparison,
     "stuck_sensors": stored.stuck_sensors,
+    "delivery_outcomes": stored.delivery_outcomes,
 }
 
 
