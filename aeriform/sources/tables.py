@@ -30,7 +30,8 @@ def write_table(
     one or two folders and no shuffle is needed.
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
-    writer = writer_df.write.mode(mode)
+    # Whatever the session says, an overwrite leaves no partition of the old table.
+    writer = writer_df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

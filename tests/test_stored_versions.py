@@ -13,6 +13,7 @@ from aeriform.plans.layers import LayerPaths, run_pipeline
 from aeriform.plans.version_diff import differing_dates, version_diff, write_readings_version
 from aeriform.schemas import DEVICES, READINGS_LANDED
 from aeriform.sources.landing import read_landing_zone
+from aeriform.sources.tables import write_table
 from aeriform.sources.versions import read_version, versions, write_version
 from tests.frames import assert_same_rows
 from tests.landing_fixture import DAYS, make_fixture, write_day
@@ -91,6 +92,17 @@ def test_catalogue_update_moves_devices_with_their_readings(spark, scratch):
     assert codes["d1"] == 1 and codes["d9"] == 2 and codes["d6"] == 2 and codes["d2"] == codes[" D2"] == 1
 
 
+def test_an_overwrite_leaves_no_old_partition(spark, scratch):
+    table, mode = os.path.join(scratch, "table"), "spark.sql.sources.partitionOverwriteMode"
+    spark.conf.set(mode, "dynamic")
+    try:
+        for area in ("North", "South"):
+            write_table(spark.createDataFrame([(1, area)], "n int, area string"), table, ("area",))
+    finally:
+        spark.conf.unset(mode)
+    assert spark.read.parquet(table).collect() == [(1, "South")]
+
+
 def test_only_complete_versions_are_read(spark, scratch):
     table = os.path.join(scratch, "table")
     first = write_version(spark.createDataFrame([("a", None, None, None)], DEVICES), table)
