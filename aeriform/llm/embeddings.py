@@ -82,20 +82,8 @@ def draw_pivots(vectors: DataFrame, n: int, seed: int = 3) -> np.ndarray:
     return matrix(pa.array([r["vector"] for r in rows], pa.list_(pa.float64())))
 
 
-def near_vectors(table: DataFrame, threshold: float = 0.9, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """For each vector: ``vec_id``, ``n_links`` and ``component_id``.
-
-    ``n_links`` counts the other vectors with a cosine of ``threshold`` or
-    more, ``component_id`` is the smallest id reachable by links.  Vectors
-    that are null, zero, hold null or non-finite components, or are of
-    another length than most, link with nothing.  Equal vectors are compared
-    as one.
-    """
-    rows = table.select(F.col(vec_id).alias("vec"), F.col(vector).cast("array<double>").alias("vector"))
-    bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = rows.where(F.col("vec").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "length").first()
-    usable = usable.where(F.size("vector") == (lengths["length"] if lengths else 0))
+def linked_classes(usable: DataFrame, threshold: float) -> DataFrame:
+    """The distinct vectors (``same``) of one length: their smallest id (``first``), links (``n``) and ``component``."""
     classes = stored(usable.groupBy("vector").agg(F.min("vec").alias("vec"), F.count(F.lit(1)).alias("copies")), "vectors")
     total = classes.count()
     pivots = draw_pivots(classes, total)
@@ -121,7 +109,26 @@ def near_vectors(table: DataFrame, threshold: float = 0.9, vec_id: str = "vec_id
     group = components(links.select(F.col("vec").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "vec")
 
     found = stored(classes.join(counted, "vec", "left").join(group, "vec", "left"), "classes")
-    found = found.select(F.col("vector").alias("same"), F.col("vec").alias("first"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), "component")
+    return found.select(F.col("vector").alias("same"), F.col("vec").alias("first"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), "component")
+
+
+def near_vectors(table: DataFrame, threshold: float = 0.9, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """For each vector: ``vec_id``, ``n_links`` and ``component_id``.
+
+    ``n_links`` counts the other vectors with a cosine of ``threshold`` or
+    more, ``component_id`` is the smallest id reachable by links.  Vectors
+    that are null, zero or hold null or non-finite components link with
+    nothing, and vectors of different lengths not with each other.  Equal
+    vectors are compared as one.
+    """
+    rows = table.select(F.col(vec_id).alias("vec"), F.col(vector).cast("array<double>").alias("vector"))
+    bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    usable = rows.where(F.col("vec").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0))
+    lengths = [r["length"] for r in usable.select(F.size("vector").alias("length")).distinct().orderBy("length").collect()]
+    parts = [linked_classes(usable.where(F.size("vector") == n), threshold) for n in lengths or [0]]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
     sound = F.when(~bad & F.exists("vector", lambda x: x != 0), F.col("vector"))
     joined = rows.withColumn("vector", sound).join(found, F.col("vector") == F.col("same"), "left")
     component = F.when(F.col("first").isNull(), F.col("vec")).otherwise(F.coalesce("component", "first"))

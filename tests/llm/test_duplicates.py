@@ -101,5 +101,11 @@ def test_near_vectors_match_brute_force(spark):
     assert np.mean([found[i][1] == root[i] for i in range(len(vectors))]) > 0.97
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [1.0, 0.2, 0.0]), (7, [1.0])]
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 2, 4), (5, 2, 4), (6, 2, 4), (7, 0, 7)]
+
+
 def test_near_vectors_of_nothing(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
