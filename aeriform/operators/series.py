@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeriform.functions.calendar import utc_date
-from aeriform.schemas import MEASURES
+from aeriform.operators.clean import dedupe
+from aeriform.schemas import MEASURES, READING_KEY
 
 
 def month_of(ts: Column) -> Column:
@@ -60,3 +61,112 @@ def stuck_sensors(readings: DataFrame) -> DataFrame:
     )
     columns = ["device", "measure", "started_at", "ended_at", "value", "times"]
     return inner.select(columns).unionByName(joined.select(columns)).where("times > 1")
+
+
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Distinct readings that have a device and a time; infinite measures and NaN become null."""
+    rows = dedupe(readings.where("device IS NOT NULL AND timestamp IS NOT NULL").select(*READING_KEY))
+    return rows.withColumns({m: F.when(F.abs(m) < float("inf"), F.col(m)).cast("double") for m in MEASURES})
+
+
+#: The longest gap that is filled, in hours.
+LONGEST_GAP = 6
+
+
+def hourly_series(readings: DataFrame, longest_gap: int = LONGEST_GAP) -> DataFrame:
+    """Each device's measures on a regular hourly grid, short gaps on a straight line.
+
+    Returns ``device``, ``hour`` (its start), ``readings`` (distinct ones in
+    that hour) and each measure's mean.  Up to ``longest_gap`` hours without
+    a value between two with one are filled, each measure on its own; longer
+    gaps stay null.  Hours with neither a reading nor a filled value have no
+    row.
+
+    Readings are first reduced to hours, before the shuffle as well, so a
+    device's window holds no more rows than the calendar has hours, however
+    often it reports.
+    """
+    hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("h")
+    hours = distinct_readings(readings).groupBy("device", hour).agg(F.count(F.lit(1)).alias("readings"), *[F.avg(m).alias(m) for m in MEASURES])
+
+    # A filled hour lies between two hours with readings that are no further apart than this.
+    reach = longest_gap + 1
+    after = F.lead("h").over(Window.partitionBy("device").orderBy("h"))
+    last = F.when(after - F.col("h") <= reach, after - 1).otherwise(F.col("h"))
+    grid = hours.withColumn("last", last).withColumn("at", F.explode(F.sequence("h", "last")))
+    read = F.col("at") == F.col("h")
+    grid = grid.select("device", "at", F.when(read, F.col("readings")).otherwise(0).alias("readings"), *[F.when(read, F.col(m)).alias(m) for m in MEASURES])
+
+    near = Window.partitionBy("device").orderBy("at")
+    known = {m: F.when(F.col(m).isNotNull(), F.struct("at", F.col(m).alias("value"))) for m in MEASURES}
+    sides = {f"{m}_before": F.last(known[m], ignorenulls=True).over(near.rangeBetween(-longest_gap, -1)) for m in MEASURES}
+    sides |= {f"{m}_after": F.first(known[m], ignorenulls=True).over(near.rangeBetween(1, longest_gap)) for m in MEASURES}
+
+    def filled(m: str) -> Column:
+        a, b = F.col(f"{m}_before"), F.col(f"{m}_after")
+        line = a["value"] + (b["value"] - a["value"]) * (F.col("at") - a["at"]) / (b["at"] - a["at"])
+        return F.coalesce(F.col(m), F.when(b["at"] - a["at"] <= reach, line)).alias(m)
+
+    series = grid.withColumns(sides).select("device", F.timestamp_seconds(F.col("at") * 3600).alias("hour"), "readings", *[filled(m) for m in MEASURES])
+    return series.where((F.col("readings") > 0) | F.coalesce(*MEASURES).isNotNull())
+
+
+def device_shift_points(readings: DataFrame) -> DataFrame:
+    """When each device's level of a measure shifted most against all devices.
+
+    A value counts by its offset from the mean of all devices' values in its
+    UTC month.  Of all ways to part a device's values into earlier and later
+    ones, the one with the largest product of both counts and the difference
+    in mean offset is returned, the earliest one if several are as large:
+    ``device``, ``measure``, ``shifted_at`` (the first later time),
+    ``n_before``, ``n_after``, ``shift`` and ``score``, which sets the
+    product against the device's usual spread.  Devices with a single time or
+    hardly any spread have no row.
+
+    The running sums behind this are made day by day: days are summed first,
+    each day then starts from the sum of those before it.
+    """
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])
+    values = distinct_readings(readings).select("device", "timestamp", month_of(F.col("timestamp")).alias("month"), F.inline(pairs)).where("value IS NOT NULL")
+    # One row for each measure and calendar month.
+    usual = values.groupBy("measure", "month").agg(F.avg("value").alias("usual"))
+    offsets = values.join(F.broadcast(usual), ["measure", "month"])
+    offsets = offsets.select("device", "measure", utc_date(F.col("timestamp")).alias("day"), "timestamp", (F.col("value") - F.col("usual")).alias("offset"))
+
+    device, by_day = ["device", "measure"], ["device", "measure", "day"]
+    n = F.count(F.lit(1))
+    days = offsets.groupBy(by_day).agg(n.alias("day_n"), F.avg("offset").alias("day_mean"), (F.var_pop("offset") * n).alias("day_spread"))
+    every, earlier = Window.partitionBy(device), Window.partitionBy(device).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("total", F.sum("day_n").over(every))
+    days = days.withColumn("mean", F.sum(F.col("day_n") * F.col("day_mean")).over(every) / F.col("total"))
+    above = F.col("day_mean") - F.col("mean")
+    days = days.select(
+        *by_day,
+        "total",
+        "mean",
+        F.sqrt(F.sum(F.col("day_spread") + F.col("day_n") * above * above).over(every) / F.col("total")).alias("spread"),
+        F.coalesce(F.sum("day_n").over(earlier), F.lit(0)).alias("n_earlier"),
+        F.coalesce(F.sum(F.col("day_n") * above).over(earlier), F.lit(0.0)).alias("sum_earlier"),
+    )
+
+    times = offsets.groupBy(*by_day, "timestamp").agg(n.alias("n"), F.sum("offset").alias("offset")).join(days.where("spread >= 1e-6"), by_day)
+    before = Window.partitionBy(by_day).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    n_before = F.col("n_earlier") + F.coalesce(F.sum("n").over(before), F.lit(0))
+    # How far the earlier values' sum is from what the device's mean would give.
+    excess = F.col("sum_earlier") + F.coalesce(F.sum(F.col("offset") - F.col("n") * F.col("mean")).over(before), F.lit(0.0))
+    splits = times.select(*by_day, "timestamp", "total", "spread", n_before.alias("n_before"), excess.alias("excess")).where("n_before > 0")
+
+    # The best splits of each day, then the first of those that are best for the device.
+    for group in (by_day, device):
+        most = F.max(F.abs("excess")).over(Window.partitionBy(group))
+        splits = splits.withColumn("most", most).where(F.abs("excess") >= F.col("most") * (1 - 1e-9))
+    best = splits.groupBy(device).agg(F.min(F.struct("timestamp", "n_before", "total", "excess", "spread")).alias("best")).select(*device, "best.*")
+    n_after = F.col("total") - F.col("n_before")
+    return best.select(
+        *device,
+        F.col("timestamp").alias("shifted_at"),
+        "n_before",
+        n_after.alias("n_after"),
+        (-F.col("excess") * F.col("total") / (F.col("n_before") * n_after)).alias("shift"),
+        (F.abs("excess") / (F.col("spread") * F.sqrt("total"))).alias("score"),
+    )

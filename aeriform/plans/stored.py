@@ -254,6 +254,16 @@ def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return series.stuck_sensors(readings_table(spark, folder))
 
 
+def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's measures on an hourly grid, with gaps of up to six hours filled."""
+    return series.hourly_series(readings_table(spark, folder))
+
+
+def device_shift_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each device's level of a measure shifted most against all devices."""
+    return series.device_shift_points(readings_table(spark, folder))
+
+
 def delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered row accounted for, file by file: used, repeated, from an unknown device or unreadable."""
     return audit.delivery_outcomes(readings_table(spark, folder), devices_table(spark, folder))

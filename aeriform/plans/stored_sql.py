@@ -323,6 +323,53 @@ SELECT received, source_file, count(*) AS rows, count(*) FILTER (nothing) AS unr
 FROM marked GROUP BY received, source_file
 """
 
+_FINITE_VALUES = f"""
+SELECT device, "timestamp" AS ts, measure, value::DOUBLE AS value
+FROM (UNPIVOT ({DISTINCT_READINGS}) ON CO2_level, humidity, temperature INTO NAME measure VALUE value)
+WHERE device IS NOT NULL AND ts IS NOT NULL AND isfinite(value)
+"""
+
+HOURLY_SERIES = f"""
+WITH vals AS ({_FINITE_VALUES}), known AS (
+  SELECT device, measure, floor(epoch(ts) / 3600)::BIGINT AS h, avg(value) AS value FROM vals GROUP BY ALL
+), gaps AS (
+  SELECT *, lead(h) OVER w AS next_h, lead(value) OVER w AS next_value FROM known WINDOW w AS (PARTITION BY device, measure ORDER BY h)
+), steps AS (
+  SELECT *, unnest(range(0, CASE WHEN next_h - h <= 7 THEN next_h - h ELSE 1 END)) AS step FROM gaps
+), points AS (
+  SELECT device, h + step AS h, measure, CASE WHEN step = 0 THEN value ELSE value + (next_value - value) * step / (next_h - h) END AS value FROM steps
+), counts AS (
+  SELECT device, floor(epoch("timestamp") / 3600)::BIGINT AS h, count(*) AS readings FROM ({DISTINCT_READINGS})
+  WHERE device IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL
+), wide AS (
+  SELECT device, h, max(value) FILTER (measure = 'CO2_level') AS CO2_level, max(value) FILTER (measure = 'humidity') AS humidity,
+         max(value) FILTER (measure = 'temperature') AS temperature
+  FROM points GROUP BY device, h
+)
+SELECT device, to_timestamp(h * 3600) AS hour, coalesce(readings, 0) AS readings, CO2_level, humidity, temperature
+FROM counts FULL JOIN wide USING (device, h)
+"""
+
+DEVICE_SHIFT_POINTS = f"""
+WITH vals AS ({_FINITE_VALUES}), offsets AS (
+  SELECT device, measure, ts, value - avg(value) OVER (PARTITION BY measure, date_trunc('month', ts AT TIME ZONE 'UTC')) AS off FROM vals
+), devices_all AS (
+  SELECT device, measure, count(*) AS n, avg(off) AS mean, stddev_pop(off) AS s FROM offsets GROUP BY ALL
+), sums AS (
+  SELECT device, measure, ts, count(*) AS k, sum(off - mean) AS c FROM offsets JOIN devices_all USING (device, measure) GROUP BY ALL
+), splits AS (
+  SELECT device, measure, ts, sum(k) OVER w AS n_before, sum(c) OVER w AS c FROM sums
+  WINDOW w AS (PARTITION BY device, measure ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), weighed AS (
+  SELECT *, -c / (n - n_before) - c / n_before AS shift, n_before * (n - n_before) * abs(shift) AS weight
+  FROM splits JOIN devices_all USING (device, measure) WHERE n_before > 0 AND s >= 1e-6
+), best AS (
+  SELECT * FROM weighed QUALIFY weight >= max(weight) OVER (PARTITION BY device, measure) * (1 - 1e-9)
+)
+SELECT device, measure, ts AS shifted_at, n_before::BIGINT AS n_before, (n - n_before)::BIGINT AS n_after, shift, weight / (s * n ** 1.5) AS score
+FROM best QUALIFY row_number() OVER (PARTITION BY device, measure ORDER BY ts) = 1
+"""
+
 BY_QUERY = {
     "derive_month": READINGS_WITH_MONTH,
     "align_join_key": READINGS_KEYED_BY_CODE,
@@ -361,4 +408,6 @@ BY_QUERY = {
     "sensor_peer_comparison": SENSOR_PEER_COMPARISON,
     "stuck_sensors": STUCK_SENSORS,
     "delivery_outcomes": DELIVERY_OUTCOMES,
+    "hourly_series": HOURLY_SERIES,
+    "device_shift_points": DEVICE_SHIFT_POINTS,
 }

@@ -51,6 +51,8 @@ JOBS = {
     "sensor_peer_comparison": stored.sensor_peer_comparison,
     "stuck_sensors": stored.stuck_sensors,
     "delivery_outcomes": stored.delivery_outcomes,
+    "hourly_series": stored.hourly_series,
+    "device_shift_points": stored.device_shift_points,
 }
 
 
