@@ -111,9 +111,16 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of every document a mixture of the sources takes."""
-    plan = mixing.plan_mixture(documents(spark, tables))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+    """Write a mixture of the sources and return how many words of every document it holds."""
+    docs = documents(spark, tables).select("doc_id", "text", "source")
+    mixture = mixing.draw_mixture(docs)
+    mixed = stored(mixing.mix_documents(docs, mixture), "mixture")
+    plan = mixing.planned(mixture)
+    # Rows with the same id and text share their place in the source, and what is taken of it.
+    held = mixed.select(mixing.place_in_source("doc_id", "text", mixture.seed).alias("order"), mixing.text_size().alias("words"), F.lit(0).alias("rows"))
+    listed = plan.select("order", F.lit(0).cast("long").alias("words"), F.lit(1).alias("rows"))
+    taken = held.unionByName(listed).groupBy("order").agg((F.sum("words") / F.sum("rows")).cast("long").alias("taken"))
+    return plan.join(taken, "order").select("doc_id", "size", "source_size", "target", "taken")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

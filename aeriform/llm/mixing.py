@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import lru_cache
-from math import isqrt
+from math import ceil, isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from aeriform.llm.common import fresh_name, stored, text_or_empty
 
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Words in a shard, about 300 MB of text, and the fewest shards.
+SHARD_WORDS, FEWEST_SHARDS = 50_000_000, 16
 
 
 def text_size(text: str = "text") -> Column:
@@ -95,25 +98,51 @@ def fill(block: pd.DataFrame) -> pd.DataFrame:
     return block.loc[taken, ["number", "order"]]
 
 
-def plan_mixture(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, shards: int = 16, seed: int = 17, doc_id: str = "doc_id", source: str = "source", text: str = "text"
-) -> DataFrame:
-    """How often the mixture takes each document, and into which shards.
-
-    Returns ``doc_id``, ``source``, ``order`` (the document's place in its
-    source's permutation), ``size`` (words), ``source_size``, ``target``
-    (its source's, in words) and ``shards``, one entry for each time that
-    the document is taken, ``most`` at the most.  A null source is one of
-    its own; a document without words is taken as often as its block.
-
-    There are as many sources as weights to set, so a row for each fits on
-    the driver.  Blocks hold about the square root of a source's documents.
+class Mixture(NamedTuple):
+    """A drawn mixture: small tables that tell for any document how often it is taken and into which shards."""
+
+    sizes: DataFrame  # doc_id, source, order, size of every document
+    sources: DataFrame  # one row each: name, number, source_size, target, blocks
+    blocks: DataFrame  # number, block, shards of its documents, shards of the chosen ones
+    chosen: DataFrame  # number, order of the documents chosen from each source's last block
+    shards: int
+    seed: int
+
+    def deal(self, docs: DataFrame, source: str, order: str) -> DataFrame:
+        """``docs`` with their source's columns and ``shards``, one entry for each time that they are taken.
+
+        There are as many sources as weights to set, and each has about the
+        square root of its documents in blocks and as many in its last block,
+        so all three tables are broadcast and the documents stay in place.
+        """
+        found = docs.join(F.broadcast(self.sources), F.col(source).eqNullSafe(F.col("name"))).withColumn("block", F.pmod(order, "blocks"))
+        chosen = self.chosen.select("number", F.col("order").alias(order), F.lit(True).alias("chosen"))
+        found = found.join(F.broadcast(self.blocks), ["number", "block"]).join(F.broadcast(chosen), ["number", order], "left")
+        return found.withColumn("shards", F.when(F.col("chosen"), F.col("with_chosen")).otherwise(F.col("dealt")))
+
+
+def draw_mixture(
+    docs: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    most: int = 3,
+    shard_words: int = SHARD_WORDS,
+    seed: int = 17,
+    doc_id: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+) -> Mixture:
+    """Draw a mixture of all documents, in shards of about ``shard_words`` words.
+
+    A null source is one of its own; a document without words is taken as
+    often as its block.  Blocks hold about the square root of a source's
+    documents.
     """
     spark = docs.sparkSession
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), place_in_source(doc_id, text, seed).alias("order"), text_size(text).alias("size"))
     sized = stored(sized, "sizes")
     found = {r["source"]: r for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()}
     goal = targets({s: r["size"] for s, r in found.items()}, weights, most)
+    shards = max(FEWEST_SHARDS, ceil(sum(goal.values()) / shard_words))
     names = sorted(found, key=lambda s: (s is None, s or ""))
     rows, passes, blocks = [], [], []
     for k, s in enumerate(names):
@@ -125,13 +154,15 @@ def plan_mixture(
     dealt = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).withColumn("block", F.pmod("order", "blocks"))
 
     # One more pass takes whole blocks up to the one in which the target is met.
-    by_block = dealt.groupBy("number", "block", "lack").agg(F.sum("size").alias("n"))
+    by_block = stored(dealt.groupBy("number", "block", "lack").agg(F.sum("size").alias("n")), "blocks")
     before = F.sum("n").over(Window.partitionBy("number").orderBy("block")) - F.col("n")
     met = by_block.withColumn("room", F.col("lack") - before).where((F.col("room") > 0) & (F.col("room") <= F.col("n")))
     last = {r["number"]: (r["block"], r["room"]) for r in met.collect()}
     cuts = spark.createDataFrame([(k, *v) for k, v in last.items()], "number int, block long, room double")
     partly = dealt.select("number", "block", "order", "size").join(F.broadcast(cuts), ["number", "block"])
-    chosen = partly.groupBy("number").applyInPandas(fill, "number int, order long").distinct()
+    # Repeated rows share their place, so they are taken together.
+    partly = partly.groupBy("number", "order").agg(F.sum("size").alias("size"), F.first("room").alias("room"))
+    chosen = stored(partly.groupBy("number").applyInPandas(fill, "number int, order long").distinct(), "chosen")
 
     trees = []
     for p in range(most + 1):
@@ -146,9 +177,24 @@ def plan_mixture(
             result.append([trees[p].shard(k, b) for p in range(passes[k] + more)])
         return pd.Series(result)
 
-    marked = dealt.join(chosen.withColumn("chosen", F.lit(True)), ["number", "order"], "left")
-    shard = into("number", "block", F.coalesce("chosen", F.lit(False)))
-    return marked.select("doc_id", "source", "order", "size", "source_size", "target", shard.alias("shards"))
+    dealt_blocks = by_block.select("number", "block", into("number", "block", F.lit(False)).alias("dealt"), into("number", "block", F.lit(True)).alias("with_chosen"))
+    return Mixture(sized, sources.drop("lack"), stored(dealt_blocks, "dealt"), chosen, shards, seed)
+
+
+def plan_mixture(docs: DataFrame, **options) -> DataFrame:
+    """How often the mixture takes each document, and into which shards; options are those of :func:`draw_mixture`.
+
+    Returns ``doc_id``, ``source``, ``order`` (the document's place in its
+    source's permutation), ``size`` (words), ``source_size``, ``target``
+    (its source's, in words) and ``shards``, one entry for each time that
+    the document is taken.
+    """
+    return planned(draw_mixture(docs, **options))
+
+
+def planned(mixture: Mixture) -> DataFrame:
+    """The plan of a drawn mixture, as :func:`plan_mixture` returns it."""
+    return mixture.deal(mixture.sizes, "source", "order").select("doc_id", "source", "order", "size", "source_size", "target", "shards")
 
 
 def place_in_source(doc_id: str, text: str, seed: int) -> Column:
@@ -156,14 +202,18 @@ def place_in_source(doc_id: str, text: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(doc_id).cast("string"), text_or_empty(text))
 
 
-def mix_documents(docs: DataFrame, plan: DataFrame, seed: int = 17, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The mixture itself: ``docs`` with each row once for every time it is taken.
+def mix_documents(docs: DataFrame, mixture: Mixture | None = None, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """The mixture itself: ``docs`` with each row once for every time it is taken, shuffled within its shard.
 
-    Adds ``shard`` and ``position``, a random place to sort a shard by.
-    ``seed`` is that of the plan.
+    Adds ``shard`` and ``position``, the random place by which a shard is
+    sorted.  Each shard is one partition.  ``mixture`` is one that was drawn
+    from the same documents; by default it is drawn here.
     """
-    order, times, turn, shard, position = (fresh_name(docs, c) for c in ("order", "shards", "turn", "shard", "position"))
-    taken = plan.groupBy(F.col("order").alias(order)).agg(F.first("shards").alias(times))
-    mixed = docs.withColumn(order, place_in_source(doc_id, text, seed)).join(taken, order)
-    mixed = mixed.select("*", F.posexplode(times).alias(turn, shard))
-    return mixed.withColumn(position, F.xxhash64(order, turn)).drop(order, times, turn)
+    mixture = mixture or draw_mixture(docs, doc_id=doc_id, source=source, text=text)
+    shard, position = fresh_name(docs, "shard"), fresh_name(docs, "position")
+    # All columns travel in one, so that none can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(source).alias("source"), place_in_source(doc_id, text, mixture.seed).alias("order"))
+    taken = mixture.deal(rows, "source", "order").select("row", "order", F.posexplode("shards").alias("turn", "shard"))
+    taken = taken.select("row", "shard", F.xxhash64("order", "turn").alias("position"))
+    shuffled = taken.repartitionById(mixture.shards, F.col("shard")).sortWithinPartitions("position")
+    return shuffled.select("row.*", F.col("shard").alias(shard), F.col("position").alias(position))

@@ -79,12 +79,23 @@ def test_mixture_comes_near_its_targets(spark, docs):
         target[r["source"]] = r["target"]
     assert all(abs(taken[s] - target[s]) <= max(0.01 * target[s], 6) for s in target)
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mixing.plan_mixture(table.repartition(5)).collect()), key=str)
-    mixed = mixing.mix_documents(table, plan)
+    mixed = mixing.mix_documents(table)
     assert mixed.columns == [*table.columns, "_shard", "position"]
     assert Counter(r["doc_id"] for r in mixed.collect()) == Counter({r["doc_id"]: len(r["shards"]) for r in rows if r["shards"]})
 
 
+def test_larger_corpora_have_more_shards(spark):
+    table = spark.range(2000).selectExpr("id AS doc_id", "repeat('w ', 50) AS text", "concat('s', id % 2) AS source")
+    few, many = (mixing.draw_mixture(table, shard_words=words) for words in (100_000, 4_000))
+    assert (few.shards, many.shards) == (16, 25)
+    mixed = mixing.mix_documents(table, many).withColumn("part", F.spark_partition_id())
+    parts = mixed.groupBy("part").agg(F.min("shard").alias("least"), F.max("shard").alias("most"), F.count("*").alias("n")).collect()
+    assert len(parts) == 25 and all(r["least"] == r["most"] == r["part"] for r in parts)
+    assert sum(r["n"] for r in parts) == pytest.approx(2000, abs=2)
+
+
 def test_mixture_of_nothing(docs):
+    assert mixing.mix_documents(docs.limit(0)).count() == 0
     assert mixing.plan_mixture(docs.limit(0)).count() == 0
 
 
