@@ -46,9 +46,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents as often as the mixture takes them, shuffled within its shards."""
-    shard, position = fresh_name(docs, "shard"), fresh_name(docs, "position")
-    mixed = mixing.mix_documents(docs, mixing.plan_mixture(docs))
-    return mixed.repartition(F.col(shard)).sortWithinPartitions(shard, position).select(docs.columns)
+    return mixing.mix_documents(docs).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
