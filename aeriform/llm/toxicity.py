@@ -13,15 +13,17 @@ in each round.  The trained machine is linear in the features, so its
 landmarks fold into one weight for each feature, and scoring costs the same
 however many landmarks there are.
 
-A document's score is that of its most suspicious stretch.
+A document's score combines its two most suspicious stretches that lie apart.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +40,8 @@ STRETCH = 6
 #: Characters after a text, so that no feature joins two texts.
 PAD = 12
 CHARS = 1_000_000
+#: A typical word is expected less often than this by chance, and at most so many are in exactly the same documents.
+CHANCE, CROWD = 0.3, 3
 
 #: 0 for what is no letter, 1 to 26 for a to z in either case, 27 to 30 for other letters' bytes, 31 for digits.
 CODE = np.array(
@@ -63,8 +67,8 @@ def features(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
 
 class Machine(NamedTuple):
     weights: np.ndarray  # for each feature
-    slope: float
-    middle: float
+    middle: float  # the score between toxic stretches and others
+    document: tuple[float, float, float] = (1.0, 0.0, 0.0)  # weights of a document's two highest scores, and what is added
 
     def stretches(self, codes: np.ndarray) -> np.ndarray:
         """The score of the stretch that starts at each place."""
@@ -87,8 +91,24 @@ class Machine(NamedTuple):
             codes.append(np.concatenate([data, np.zeros(reach, np.int32)])[top[:, None] + np.arange(reach)])
         return np.concatenate(scores), np.concatenate(codes)
 
+    def two_highest(self, texts: list[str]) -> np.ndarray:
+        """Each text's highest score and that of the best stretch apart from it, from the middle on; a missing one is nothing."""
+        rows = []
+        reach = STRETCH + FEATURES[-1][2]
+        for a, b in runs_of(texts, CHARS):
+            data, starts = encode(texts[a:b])
+            found = self.stretches(data)
+            for s, e in zip(starts, np.append(starts[1:], len(data)) - PAD, strict=True):
+                part = found[s:e]
+                k = int(part.argmax())
+                rest = max(part[: max(0, k - reach)].max(initial=0.0), part[k + reach :].max(initial=0.0))
+                rows.append((part[k], rest))
+        return np.array(rows) - self.middle
+
     def probabilities(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (self.best(texts)[0] - self.middle), -500, 500)))
+        first, second, more = self.document
+        highest = self.two_highest(texts)
+        return 1 / (1 + np.exp(-np.clip(5 * (highest @ (first, second) + more), -500, 500)))
 
 
 def kernel_rows(stretches: np.ndarray, landmarks: np.ndarray, column: np.ndarray) -> np.ndarray:
@@ -144,7 +164,10 @@ def typical_words(toxic: list[str], clean: list[str], most: int) -> tuple[list[s
     """Words that set toxic documents apart and the most frequent others.
 
     Half of the former are in the most toxic documents; each of the rest
-    adds the most documents to those before it.
+    adds the most documents to those before it.  A word sets toxic documents
+    apart only if chance would hardly put any of the many words into so many
+    of them.  Words in exactly the same documents are likely copied together,
+    so a crowd of them counts for nothing.
     """
     words = lambda t: set(re.findall(r"[^\W\d_]{3,}", t.lower()))
     good = Counter(w for t in clean for w in words(t))
@@ -153,6 +176,16 @@ def typical_words(toxic: list[str], clean: list[str], most: int) -> tuple[list[s
         for w in words(t):
             holders.setdefault(w, set()).add(k)
     rare = {w: h for w, h in holders.items() if len(h) > 1 and good[w] * len(toxic) < 0.1 * len(h) * len(clean)}
+    share = len(toxic) / (len(toxic) + len(clean))
+    spread = sorted(good[w] + len(holders.get(w, ())) for w in good.keys() | holders.keys())
+    crowds = Counter(frozenset(h) for h in rare.values())
+
+    def by_chance(w: str) -> float:
+        """At most how many words as frequent as this one would be in so many toxic documents by chance."""
+        held, every = len(rare[w]), len(rare[w]) + good[w]
+        return (len(spread) - bisect_left(spread, every)) * comb(every, held) * share**held
+
+    rare = {w: h for w, h in rare.items() if by_chance(w) < CHANCE and crowds[frozenset(h)] <= CROWD}
     chosen = sorted(rare, key=lambda w: (-len(rare[w]), w))[: most // 2]
     covered = set().union(*(rare[w] for w in chosen))
     rare = {w: left for w, h in rare.items() if len(left := h - covered) > 1}
@@ -175,14 +208,14 @@ def fit(toxic: list[str], clean: list[str], landmarks: int = 80, rounds: int = 4
     sentences = [[s for t in texts for s in split_sentences(t)] for texts in (toxic, clean)]
     owners = [np.repeat(np.arange(len(texts)), [len(split_sentences(t)) for t in texts]) for texts in (toxic, clean)]
     # At first the typical words are the examples, each with what follows it in some places.
-    nothing = Machine(np.zeros(1 << 20, np.float32), 1.0, 0.0)  # whose best stretch is the first
+    nothing = Machine(np.zeros(1 << 20, np.float32), 0.0)  # whose best stretch is the first
     examples = nothing.best(bad + [t for w in bad for t in contexts(w, toxic)])[1]
     positive, negative = examples, np.concatenate([nothing.best(good)[1], nothing.best(sentences[1])[1]])
     for _ in range(rounds):
         negative = np.unique(negative, axis=0)
         x = kernel_rows(np.concatenate([positive, negative]), table, column) @ root
         w, bias = train_linear(x, np.repeat([1.0, -1.0], [len(positive), len(negative)]))
-        machine = Machine(np.append((root @ w @ table)[:-1], 0).astype(np.float32)[column], 1.0, -bias)
+        machine = Machine(np.append((root @ w @ table)[:-1], 0).astype(np.float32)[column], -bias)
         found = []
         for texts, owner in zip(sentences, owners, strict=True):
             score, stretch = machine.best(texts)
@@ -193,8 +226,9 @@ def fit(toxic: list[str], clean: list[str], landmarks: int = 80, rounds: int = 4
         suspicious = found[0][0] > -bias
         positive = np.concatenate([examples, found[0][1][suspicious]])
         negative = np.concatenate([negative, found[1][1]])
-    # A document has many stretches and only the highest counts, so the border moves half a margin up.
-    return machine._replace(slope=5.0, middle=machine.middle + 0.5)
+    # One stretch can look toxic by chance in a long text; two that do are evidence.
+    weights, more = train_linear(machine.two_highest(toxic + clean), np.repeat([1.0, -1.0], [len(toxic), len(clean)]))
+    return machine._replace(document=(float(weights[0]), float(weights[1]), more))
 
 
 def contexts(word: str, texts: list[str], most: int = 12) -> list[str]:

@@ -89,3 +89,12 @@ def test_toxicity_sample_holds_whole_labelled_texts(spark):
     marks = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (9, 0)], "doc_id long, label int")
     assert toxicity.training_sample(docs, marks) == (["bad text"], ["good text"])
     assert toxicity.training_sample(docs, marks.where("false")) == ([], [])
+
+
+def test_words_shared_by_chance_or_by_copies_are_not_typical():
+    # Made-up texts: every one holds a name of its own, two toxic ones share a rare word, and one is copied four times.
+    text = lambda k, extra: f"{extra} name{chr(97 + k % 26)}{chr(97 + k // 26)}"
+    toxic = [text(k, "blockhead" if k % 2 else "nitwit") + (" chanceword" if k < 2 else "") for k in range(40)]
+    toxic += ["copied letters stay beside others always blockhead"] * 12
+    clean = [text(k + 50, "pleasant") for k in range(200)]
+    assert set(toxicity.typical_words(toxic, clean, 80)[0]) == {"blockhead", "nitwit"}
