@@ -123,43 +123,57 @@ def device_shift_points(readings: DataFrame) -> DataFrame:
     product against the device's usual spread.  Devices with a single time or
     hardly any spread have no row.
 
-    The running sums behind this are made day by day: days are summed first,
-    each day then starts from the sum of those before it.
+    The running sums behind this are made month by month: months are summed
+    first, each then starts from the sum of those before it.  All measures of
+    a time stay in one row, so that readings are shuffled twice and not once
+    for each measure and sum.
     """
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])
-    values = distinct_readings(readings).select("device", "timestamp", month_of(F.col("timestamp")).alias("month"), F.inline(pairs)).where("value IS NOT NULL")
-    # One row for each measure and calendar month.
-    usual = values.groupBy("measure", "month").agg(F.avg("value").alias("usual"))
-    offsets = values.join(F.broadcast(usual), ["measure", "month"])
-    offsets = offsets.select("device", "measure", utc_date(F.col("timestamp")).alias("day"), "timestamp", (F.col("value") - F.col("usual")).alias("offset"))
-
-    device, by_day = ["device", "measure"], ["device", "measure", "day"]
-    n = F.count(F.lit(1))
-    days = offsets.groupBy(by_day).agg(n.alias("day_n"), F.avg("offset").alias("day_mean"), (F.var_pop("offset") * n).alias("day_spread"))
-    every, earlier = Window.partitionBy(device), Window.partitionBy(device).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("total", F.sum("day_n").over(every))
-    days = days.withColumn("mean", F.sum(F.col("day_n") * F.col("day_mean")).over(every) / F.col("total"))
-    above = F.col("day_mean") - F.col("mean")
-    days = days.select(
-        *by_day,
+    rows = distinct_readings(readings).withColumn("month", month_of(F.col("timestamp")))
+    # One row for each calendar month.
+    usual = rows.groupBy("month").agg(*[F.avg(m).alias(f"{m}_usual") for m in MEASURES])
+    offsets = rows.join(F.broadcast(usual), "month").select("device", "month", "timestamp", *[(F.col(m) - F.col(f"{m}_usual")).alias(m) for m in MEASURES])
+
+    device, by_month = ["device", "measure"], ["device", "month"]
+    offsets = offsets.repartition(*by_month)
+    sums = [a for m in MEASURES for a in (F.count(m).alias(f"{m}_n"), F.avg(m).alias(f"{m}_mean"), (F.var_pop(m) * F.count(m)).alias(f"{m}_spread"))]
+    each = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), *[F.col(f"{m}_{c}").alias(c) for c in ("n", "mean", "spread")]) for m in MEASURES]))
+    months = offsets.groupBy(by_month).agg(*sums).select(*by_month, each).where("n > 0")
+    every, earlier = Window.partitionBy(device), Window.partitionBy(device).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.withColumn("total", F.sum("n").over(every))
+    months = months.withColumn("level", F.sum(F.col("n") * F.col("mean")).over(every) / F.col("total"))
+    above = F.col("mean") - F.col("level")
+    months = months.select(
+        *by_month,
+        "measure",
         "total",
-        "mean",
-        F.sqrt(F.sum(F.col("day_spread") + F.col("day_n") * above * above).over(every) / F.col("total")).alias("spread"),
-        F.coalesce(F.sum("day_n").over(earlier), F.lit(0)).alias("n_earlier"),
-        F.coalesce(F.sum(F.col("day_n") * above).over(earlier), F.lit(0.0)).alias("sum_earlier"),
-    )
-
-    times = offsets.groupBy(*by_day, "timestamp").agg(n.alias("n"), F.sum("offset").alias("offset")).join(days.where("spread >= 1e-6"), by_day)
-    before = Window.partitionBy(by_day).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
-    n_before = F.col("n_earlier") + F.coalesce(F.sum("n").over(before), F.lit(0))
-    # How far the earlier values' sum is from what the device's mean would give.
-    excess = F.col("sum_earlier") + F.coalesce(F.sum(F.col("offset") - F.col("n") * F.col("mean")).over(before), F.lit(0.0))
-    splits = times.select(*by_day, "timestamp", "total", "spread", n_before.alias("n_before"), excess.alias("excess")).where("n_before > 0")
-
-    # The best splits of each day, then the first of those that are best for the device.
-    for group in (by_day, device):
-        most = F.max(F.abs("excess")).over(Window.partitionBy(group))
-        splits = splits.withColumn("most", most).where(F.abs("excess") >= F.col("most") * (1 - 1e-9))
+        "level",
+        F.sqrt(F.sum(F.col("spread") + F.col("n") * above * above).over(every) / F.col("total")).alias("spread"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_earlier"),
+        F.coalesce(F.sum(F.col("n") * above).over(earlier), F.lit(0.0)).alias("sum_earlier"),
+    ).where("spread >= 1e-6")
+    device_sums = F.struct("total", "level", "spread", "n_earlier", "sum_earlier")
+    months = months.groupBy(by_month).agg(*[F.first(F.when(F.col("measure") == m, device_sums), ignorenulls=True).alias(f"{m}_of") for m in MEASURES])
+
+    times = offsets.groupBy(*by_month, "timestamp").agg(*[a for m in MEASURES for a in (F.count(m).alias(f"{m}_n"), F.sum(m).alias(m))]).join(months, by_month)
+    block = Window.partitionBy(by_month)
+    before = block.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    sides = {}
+    for m in MEASURES:
+        sides[f"{m}_before"] = F.col(f"{m}_of.n_earlier") + F.coalesce(F.sum(f"{m}_n").over(before), F.lit(0))
+        # How far the earlier values' sum is from what the device's mean would give.
+        gap = F.coalesce(F.col(m), F.lit(0.0)) - F.col(f"{m}_n") * F.col(f"{m}_of.level")
+        sides[f"{m}_excess"] = F.col(f"{m}_of.sum_earlier") + F.coalesce(F.sum(gap).over(before), F.lit(0.0))
+    times = times.withColumns(sides)
+    times = times.withColumns({f"{m}_excess": F.when((F.col(f"{m}_n") > 0) & (F.col(f"{m}_before") > 0), F.col(f"{m}_excess")) for m in MEASURES})
+    times = times.withColumns({f"{m}_most": F.max(F.abs(f"{m}_excess")).over(block) for m in MEASURES})
+
+    # The best splits of each month, then the first of those that are best for the device.
+    def split(m: str) -> Column:
+        found = F.struct(F.lit(m).alias("measure"), F.col(f"{m}_before").alias("n_before"), F.col(f"{m}_excess").alias("excess"), F.col(f"{m}_of.total").alias("total"), F.col(f"{m}_of.spread").alias("spread"))
+        return F.when(F.abs(f"{m}_excess") >= F.col(f"{m}_most") * (1 - 1e-9), found)
+
+    splits = times.select("device", "timestamp", F.inline(F.array_compact(F.array(*[split(m) for m in MEASURES]))))
+    splits = splits.withColumn("most", F.max(F.abs("excess")).over(Window.partitionBy(device))).where(F.abs("excess") >= F.col("most") * (1 - 1e-9))
     best = splits.groupBy(device).agg(F.min(F.struct("timestamp", "n_before", "total", "excess", "spread")).alias("best")).select(*device, "best.*")
     n_after = F.col("total") - F.col("n_before")
     return best.select(

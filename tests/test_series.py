@@ -5,6 +5,7 @@ import datetime as dt
 from aeriform.operators.series import device_shift_points, hourly_series, stuck_sensors
 from aeriform.schemas import READINGS
 from tests.frames import assert_same_rows
+from tests.plans import plan_text
 
 NAN = float("nan")
 
@@ -58,3 +59,11 @@ def test_largest_shift_against_all_devices(spark):
     assert (a["measure"], a["shifted_at"].astimezone(dt.timezone.utc), a["n_before"], a["n_after"]) == ("CO2_level", at(2, 10), 29, 11)
     assert a["shift"] > 7 and a["score"] > found["b"]["score"]
     assert device_shift_points(readings(spark, [])).count() == 0
+
+
+def test_measures_share_their_shuffles(spark):
+    frame = readings(spark, [("a", at(1, 1), 1.0)])
+    for report in (device_shift_points,):
+        plan = plan_text(report(frame), "simple")
+        # Leaves come last: below the last step that makes a row for each measure, readings are shuffled with all of them.
+        assert plan[plan.rindex("Generate ") :].count("Exchange hashpartitioning") >= 2
