@@ -20,13 +20,6 @@ def month_of(ts: Column) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def measured_values(readings: DataFrame) -> DataFrame:
-    """``device``, ``timestamp``, ``measure`` and ``value`` of every value that is present and not NaN."""
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), (F.col(m) + F.lit(0.0).cast("float")).alias("value")) for m in MEASURES])
-    rows = readings.where("device IS NOT NULL AND timestamp IS NOT NULL").select("device", "timestamp", F.inline(pairs))
-    return rows.where(F.col("value").isNotNull() & ~F.isnan("value"))
-
-
 def stuck_sensors(readings: DataFrame) -> DataFrame:
     """Stretches of two or more successive times at which a device reports one and the same value.
 
@@ -34,33 +27,49 @@ def stuck_sensors(readings: DataFrame) -> DataFrame:
     and ``times``.  Repeated readings count once.  A time with several values
     of a measure ends a stretch and belongs to none; readings without the
     value interrupt nothing.
-    """
-    values = measured_values(readings)
-    least, most = F.min("value").alias("value"), F.max("value").alias("most")
-    times = values.groupBy("device", "measure", "timestamp").agg(least, most)
-    # A time with several values equals no other, itself included.
-    times = times.select("device", "measure", "timestamp", F.when(F.col("value") == F.col("most"), F.col("value")).alias("value"), month_of(F.col("timestamp")).alias("block"))
-
-    block = Window.partitionBy("device", "measure", "block").orderBy("timestamp")
-    same = F.coalesce(F.col("value") == F.lag("value").over(block), F.lit(False))
-    runs = times.withColumn("starts", (~same).cast("int")).withColumn("run", F.sum("starts").over(block))
-    runs = runs.groupBy("device", "measure", "block", "run").agg(
-        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.first("value").alias("value"), F.count(F.lit(1)).alias("times")
-    )
 
-    # Only the first and last run of a month can go on in another one.
-    edge = Window.partitionBy("device", "measure", "block")
-    runs = runs.withColumn("at_edge", (F.col("run") == 1) | (F.col("run") == F.max("run").over(edge)))
-    inner = runs.where("NOT at_edge")
-    ordered = Window.partitionBy("device", "measure").orderBy("started_at")
+    All measures of a month are swept in one pass over its times.  Times that
+    continue no stretch and lie at neither end of their month are left out
+    before anything is grouped.
+    """
+    # Adding zero makes -0.0 the same value as 0.0.
+    present = {m: F.when(~F.isnan(m), F.col(m) + F.lit(0.0).cast("float")) for m in MEASURES}
+    rows = readings.where("device IS NOT NULL AND timestamp IS NOT NULL").select("device", "timestamp", *[v.alias(m) for m, v in present.items()])
+    times = rows.groupBy("device", "timestamp").agg(*[a for m in MEASURES for a in (F.min(m).alias(m), F.max(m).alias(f"{m}_most"))])
+    times = times.withColumn("block", month_of(F.col("timestamp"))).repartition("device", "block")
+
+    block = Window.partitionBy("device", "block")
+    so_far = block.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = block.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    known = {m: F.col(m).isNotNull() for m in MEASURES}
+    single = {m: F.when(F.col(m) == F.col(f"{m}_most"), F.col(m)) for m in MEASURES}
+    # A time with several values equals no other, itself included; it counts as NaN, which no single value is.
+    value = {m: F.when(known[m], F.coalesce(single[m], F.lit(float("nan")).cast("float"))) for m in MEASURES}
+    times = times.withColumns({f"{m}_last": F.last(value[m], ignorenulls=True).over(earlier) for m in MEASURES})
+    times = times.withColumns({f"{m}_same": F.coalesce(single[m] == F.col(f"{m}_last"), F.lit(False)) for m in MEASURES} | {f"{m}_at": F.count(m).over(so_far) for m in MEASURES})
+    starts = {m: known[m] & ~F.col(f"{m}_same") for m in MEASURES}
+    times = times.withColumns({f"{m}_{c}": F.max(F.when(starts[m], F.col(of))).over(so_far) for m in MEASURES for c, of in (("started", "timestamp"), ("first", f"{m}_at"))})
+    times = times.withColumns({f"{m}_final": F.max(F.when(starts[m], F.col(f"{m}_at"))).over(block) for m in MEASURES})
+
+    def swept(m: str) -> Column:
+        first = F.col(f"{m}_first")
+        at_edge = (first == 1) | (first == F.col(f"{m}_final"))
+        found = F.struct(F.lit(m).alias("measure"), single[m].alias("value"), F.col(f"{m}_started").alias("started_at"), (F.col(f"{m}_at") - first + 1).alias("times"), at_edge.alias("at_edge"))
+        return F.when(known[m] & (F.col(f"{m}_same") | at_edge), found)
+
+    runs = times.select("device", "block", "timestamp", F.inline(F.array_compact(F.array(*[swept(m) for m in MEASURES]))))
+    runs = runs.groupBy("device", "measure", "block", "started_at", "at_edge").agg(F.max("timestamp").alias("ended_at"), F.first("value").alias("value"), F.max("times").alias("times"))
+
+    # Only the first and last run of a month can go on in another one; the others stay with their month.
+    runs = runs.withColumn("inside", F.when(~F.col("at_edge"), F.col("block")))
+    ordered = Window.partitionBy("device", "measure", "inside").orderBy("started_at")
     # Between the first and last run of one month lie others, so these two never join.
     follows = (F.col("value") == F.lag("value").over(ordered)) & (F.col("block") != F.lag("block").over(ordered))
-    edges = runs.where("at_edge").withColumn("starts", (~F.coalesce(follows, F.lit(False))).cast("int"))
-    joined = edges.withColumn("run", F.sum("starts").over(ordered)).groupBy("device", "measure", "run").agg(
+    runs = runs.withColumn("starts", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("run", F.sum("starts").over(ordered))
+    joined = runs.groupBy("device", "measure", "inside", "run").agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.first("value").alias("value"), F.sum("times").alias("times")
     )
-    columns = ["device", "measure", "started_at", "ended_at", "value", "times"]
-    return inner.select(columns).unionByName(joined.select(columns)).where("times > 1")
+    return joined.select("device", "measure", "started_at", "ended_at", "value", "times").where("times > 1")
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def test_largest_shift_against_all_devices(spark):
 
 def test_measures_share_their_shuffles(spark):
     frame = readings(spark, [("a", at(1, 1), 1.0)])
-    for report in (device_shift_points,):
+    for report in (stuck_sensors, device_shift_points):
         plan = plan_text(report(frame), "simple")
         # Leaves come last: below the last step that makes a row for each measure, readings are shuffled with all of them.
         assert plan[plan.rindex("Generate ") :].count("Exchange hashpartitioning") >= 2
