@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -127,6 +128,17 @@ def test_fingerprints_of_long_texts_show_small_edits_and_shared_passages(spark):
     assert 0.7 < near["unspaced"] < 1 and 0.7 < near["short"] < 1 and 0 < near["grown"] < 1
 
 
+def test_one_more_word_changes_no_fingerprint_much(spark):
+    # Made-up words; each text is compared with itself and one word more, at many lengths.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(400)]
+    rows = [(n, " ".join(words[:n]), " ".join(words[: n + 1])) for n in range(20, 400, 3)]
+    table = spark.createDataFrame(rows, "n int, a string, b string").select("n", syncmers.anchors(F.col("a")).alias("a"), syncmers.anchors(F.col("b")).alias("b"))
+    found = table.select("n", F.size("a").alias("before"), F.size("b").alias("after"), syncmers.likeness(F.col("a"), F.col("b")).alias("near")).collect()
+    assert all(abs(r["before"] - r["after"]) <= 8 for r in found)
+    assert all(r["near"] > 0.85 for r in found)
+
+
 def test_half_replaced_fingerprints(docs):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     order = sorted(texts, reverse=True)
