@@ -139,6 +139,14 @@ def test_one_more_word_changes_no_fingerprint_much(spark):
     assert all(r["near"] > 0.85 for r in found)
 
 
+def test_packed_fingerprints_come_back_whole(spark):
+    texts = ["", "   ", "short", "the quick brown fox jumps over the lazy dog " * 3, "".join(random.Random(3).choices("abcdefgh ", k=9000))]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").select(syncmers.anchors(F.col("text")).alias("own"))
+    found = table.select("own", syncmers.unpacked(syncmers.packed(F.col("own"))).alias("back")).collect()
+    assert [r["own"] for r in found] == [r["back"] for r in found]
+    assert max(len(r["own"]) for r in found) > 10
+
+
 def test_half_replaced_fingerprints(docs):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     order = sorted(texts, reverse=True)
